@@ -76,3 +76,11 @@ def risk_bucket(flag="predicted_fraud_flag", score="anomaly_score", high_cutoff:
     f = F.coalesce(_col(flag) == 1, F.lit(False))
     s = F.coalesce(_col(score) > high_cutoff, F.lit(False))
     return F.when(f & s, F.lit(HIGH)).when(f | s, F.lit(MEDIUM)).otherwise(F.lit(LOW))
+
+
+# Reference SQL (DuckDB dialect) of the return indicator over ``retail_transactions``.
+RETURN_INDICATOR_SQL = """
+SELECT transaction_id, return_reason,
+       CAST(CASE WHEN return_reason = 'No Return' THEN 0 ELSE 1 END AS INTEGER) AS is_return
+FROM retail_transactions
+"""

@@ -125,3 +125,10 @@ def planted_anomaly_recall(
         "planted", "flagged", "planted_flagged",
         (F.col("planted_flagged") / F.col("planted")).cast("double").alias("recall"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``returns_data``.
+RETURN_RATE_OUTLIERS_SQL = """
+WITH t AS (SELECT AVG(return_rate) + 3 * STDDEV_SAMP(return_rate) AS threshold FROM returns_data)
+SELECT r.*, t.threshold FROM returns_data r, t WHERE r.return_rate > t.threshold
+"""

@@ -138,3 +138,25 @@ def build_features(tx: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataF
         "avg_price_30d",
         F.lit(None).cast("string").alias("anomaly_type"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the features table, over a view named
+# ``retail_transactions``: the three trailing windows written directly as
+# RANGE frames over whole epoch seconds.
+FEATURE_TABLE_SQL = """
+WITH t AS (
+  SELECT *, CAST(floor(epoch("timestamp")) AS BIGINT) AS sec FROM retail_transactions
+)
+SELECT
+  transaction_id, "timestamp", product_id, product_name, product_category, store_location,
+  transaction_amount, return_reason, fraud_flag,
+  COUNT(*) OVER (PARTITION BY product_id, store_location ORDER BY sec
+                 RANGE BETWEEN 2592000 PRECEDING AND CURRENT ROW) AS txn_30d,
+  CAST(SUM(CASE WHEN return_reason IS NOT NULL AND return_reason <> 'No Return' THEN 1 ELSE 0 END)
+       OVER (PARTITION BY product_id, store_location ORDER BY sec
+             RANGE BETWEEN 2592000 PRECEDING AND CURRENT ROW) AS BIGINT) AS returns_30d,
+  AVG(transaction_amount) OVER (PARTITION BY product_id ORDER BY sec
+                                RANGE BETWEEN 2592000 PRECEDING AND CURRENT ROW) AS avg_price_30d,
+  CAST(NULL AS VARCHAR) AS anomaly_type
+FROM t
+"""

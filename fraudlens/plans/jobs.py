@@ -125,7 +125,7 @@ def evaluate_fraud_classifier(spark: SparkSession, source_dir: str) -> DataFrame
     return metrics_frame(spark, classifier_metrics(ctx.features(), ctx.classifier()))
 
 
-def predict_fraud_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def fraud_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted flag and label probabilities from the saved classifier."""
     ctx = _ctx(spark, source_dir)
     return predict_fraud(ctx.features(), ctx.classifier()).select(
