@@ -90,8 +90,8 @@ def fit_fraud_classifier(
     Raises ``ValueError`` when the labels hold a single class (the
     maximum-likelihood fit would not exist).
     """
-    numeric = list(numeric or NUMERIC_INPUTS)
-    categorical = list(categorical or CATEGORICAL_INPUTS)
+    numeric = list(NUMERIC_INPUTS if numeric is None else numeric)
+    categorical = list(CATEGORICAL_INPUTS if categorical is None else categorical)
     train = features.filter(F.col(label).isNotNull())
     stats = column_stats(
         train,
