@@ -2,8 +2,15 @@
 
 Inputs: the trailing features and the amount as numbers (NULL replaced by the
 training mean) and category, store and return reason as one-hot categories.
-The fit is MLlib's unregularised binomial ``LogisticRegression`` with an
-intercept; only its coefficients come back to the driver.  Scoring is a plain
+The fit is the unregularised maximum-likelihood logistic regression with an
+intercept, solved by MLlib's ``GeneralizedLinearRegression`` (binomial family,
+logit link) with iteratively reweighted least squares: each iteration is one
+aggregation pass over the rows, and it converges in a few dozen passes where
+a first-order solver needs hundreds.  Each category drops its most frequent
+level as the reference (weight 0), which leaves the fitted probabilities
+unchanged and keeps the normal equations full rank; a level not seen in
+training therefore scores like the reference level.  Only the coefficients
+come back to the driver.  Scoring is a plain
 column expression built from those coefficients, so it runs inside
 whole-stage code generation, needs no vector columns, and gives the same
 result whether the model was just fitted or loaded from the store.
@@ -14,11 +21,10 @@ after its return is known, not at the time of purchase.
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,8 +88,8 @@ def fit_fraud_classifier(
     label: str = "fraud_flag",
     numeric: list[str] | None = None,
     categorical: list[str] | None = None,
-    max_iter: int = 200,
-    tol: float = 1e-10,
+    max_iter: int = 25,
+    tol: float = 1e-9,
 ) -> FraudClassifier:
     """Fit the classifier on every row with a non-NULL label.
 
@@ -97,7 +103,8 @@ def fit_fraud_classifier(
         train,
         {c: F.col(c) for c in numeric},
         {c: F.col(c) for c in categorical},
-        extra=[F.min(label).alias("label_min"), F.max(label).alias("label_max")],
+        extra=[F.min(label).alias("label_min"), F.max(label).alias("label_max")]
+        + [F.mode(c).alias(f"mode_{i}") for i, c in enumerate(categorical)],
     )
     lo, hi = stats["extra"]["label_min"], stats["extra"]["label_max"]
     if lo is None or lo == hi:
@@ -109,37 +116,44 @@ def fit_fraud_classifier(
     for c in numeric:
         cols.append(impute(F.col(c), stats["mean"][c]).alias(f"_x{len(cols)}"))
         names.append(c)
-    for c in categorical:
-        for level in stats["levels"][c]:
+    reference = {}
+    for i, c in enumerate(categorical):
+        levels = stats["levels"][c]
+        ref = stats["extra"][f"mode_{i}"]
+        reference[c] = ref if ref in levels else (levels[0] if levels else None)
+        for level in levels:
+            if level == reference[c]:
+                continue
             cols.append(level_match(F.col(c), level).cast("double").alias(f"_x{len(cols)}"))
             names.append((c, level))
     design = train.select(F.col(label).cast("double").alias("_label"), *cols)
+    if not cols:
+        design = design.withColumn("_x0", F.lit(0.0))
     assembled = VectorAssembler(
-        inputCols=[f"_x{i}" for i in range(len(cols))], outputCol="_features"
+        inputCols=[f"_x{i}" for i in range(max(1, len(cols)))], outputCol="_features"
     ).transform(design).select("_label", "_features")
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(
+        glr = GeneralizedLinearRegression(
             featuresCol="_features",
             labelCol="_label",
             family="binomial",
+            link="logit",
             regParam=0.0,
-            elasticNetParam=0.0,
             fitIntercept=True,
-            standardization=True,
             maxIter=max_iter,
             tol=tol,
         )
-        model = lr.fit(assembled)
+        model = glr.fit(assembled)
+        iterations = int(model.summary.numIterations)
     finally:
         assembled.unpersist()
     coef = model.coefficients.toArray().tolist()
     numeric_weights = {c: coef[i] for i, c in enumerate(numeric)}
-    level_weights: dict[str, list[float]] = {c: [] for c in categorical}
-    for i, name in enumerate(names):
-        if isinstance(name, tuple):
-            level_weights[name[0]].append(coef[i])
-    summary = model.summary
+    fitted = {name: coef[i] for i, name in enumerate(names) if isinstance(name, tuple)}
+    level_weights = {
+        c: [0.0 if lvl == reference[c] else fitted[(c, lvl)] for lvl in stats["levels"][c]] for c in categorical
+    }
     return FraudClassifier(
         numeric=numeric,
         means=stats["mean"],
@@ -149,8 +163,7 @@ def fit_fraud_classifier(
         level_weights=level_weights,
         label=label,
         training_rows=int(stats["rows"]),
-        info={"iterations": int(summary.totalIterations), "final_loss": float(summary.objectiveHistory[-1])
-              if summary.objectiveHistory else math.nan},
+        info={"iterations": iterations, "reference_levels": reference},
     )
 
 

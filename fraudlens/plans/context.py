@@ -1,15 +1,19 @@
 """Shared state of the jobs that read one source folder.
 
-A :class:`RiskContext` reads the source tables of a folder, keeps its stored
-tables and models in a namespace of the table store, and builds the features,
-models and hybrid table once per job.  Intermediate tables that several
-outputs read are checkpointed into the cluster's checkpoint folder, so their
-lineage is cut and a lost executor recomputes from the checkpoint, not from
-the source.
+A :class:`RiskContext` reads the source tables of a folder and keeps its
+stored tables and saved models in a namespace of the table store.  Stored
+results are reused only when they were built from the same inputs: the
+features table records a digest of the source files, each fitted model
+records the features it was trained on, and the hybrid table records the
+features and both models.  Anything stale is rebuilt and replaced.  Reading
+a stored table back also cuts the lineage, so a lost executor recomputes from
+the stored files, not from the source.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.models.classifier import FraudClassifier, fit_fraud_classifier
@@ -22,58 +26,129 @@ from fraudlens.sources.store import TableStore, namespace_for_source
 CLASSIFIER_MODEL = "model_fraud_classifier"
 CLUSTER_MODEL = "model_anomaly_clusters"
 
+# Bumped whenever the code that builds a stored result changes its meaning.
+FORMAT = 1
+
 
 class RiskContext:
-    def __init__(self, spark: SparkSession, source_dir: str, namespace: str | None = None):
+    """Tables and models of one source folder.
+
+    With ``include_loaded`` the modelling input is the feed table plus the
+    rows loaded from the CSV exports into the stored ``transactions`` table
+    (the whole run); otherwise the feed table alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        namespace: str | None = None,
+        include_loaded: bool = False,
+    ):
         use_utc(spark)
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.store = TableStore(spark, namespace or namespace_for_source(self.source_dir))
+        self.include_loaded = include_loaded
         self._memo: dict = {}
 
     # -- sources ---------------------------------------------------------
+    def source_path(self, name: str) -> str:
+        return f"{self.source_dir}/{name}.parquet"
+
     def source(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.source_dir}/{name}.parquet")
+        return self.spark.read.parquet(self.source_path(name))
 
-    def transactions(self) -> DataFrame:
+    def feed(self) -> DataFrame:
         return self.source("retail_transactions")
 
-    # -- derived, built once per context ---------------------------------
+    def transactions(self) -> DataFrame:
+        """The modelling input: the feed, plus the loaded CSV rows when asked."""
+        feed = self.feed()
+        if not self.include_loaded:
+            return feed
+        cols = [c for c in feed.columns if c != "anomaly_type"]
+        return self.store.read("transactions").select(*cols).unionByName(feed.select(*cols))
+
     def _once(self, key, build):
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
 
-    def features(self, transactions: DataFrame | None = None) -> DataFrame:
-        tx = transactions if transactions is not None else self.transactions()
-        return self._once("features", lambda: build_features(tx).checkpoint(eager=True))
+    # -- features ----------------------------------------------------------
+    def features_key(self) -> dict:
+        def key():
+            out = {"format": FORMAT, "source": self.store.fingerprint(self.source_path("retail_transactions"))}
+            if self.include_loaded:
+                out["loaded"] = self.store.current_path("transactions")
+            return out
+
+        return self._once("features_key", key)
+
+    def build_features(self) -> DataFrame:
+        """Rebuild and store ``features``, replacing any earlier version."""
+        self.store.replace("features", build_features(self.transactions()))
+        self.store.mark("features", self.features_key())
+        self._memo["features"] = self.store.read("features")
+        return self._memo["features"]
+
+    def features(self) -> DataFrame:
+        """The stored features table, rebuilt first if it is missing or stale."""
+        def get():
+            if self.store.built_from("features", self.features_key()):
+                return self.store.read("features")
+            return self.build_features()
+
+        return self._once("features", get)
+
+    # -- models ------------------------------------------------------------
+    def _model(self, name: str, cls, fit, refit: bool):
+        key = self.features_key()
+        if not refit and self.store.exists(name):
+            saved = self.store.load_json(name)
+            if saved.get("trained_on") == key:
+                return cls.from_dict(saved["model"]), saved["fit_id"]
+        model = fit(self.features())
+        fit_id = uuid.uuid4().hex
+        self.store.save_json(name, {"trained_on": key, "fit_id": fit_id, "model": model.to_dict()})
+        return model, fit_id
 
     def classifier(self, refit: bool = False) -> FraudClassifier:
-        def build():
-            if not refit and self.store.exists(CLASSIFIER_MODEL):
-                return FraudClassifier.from_dict(self.store.load_json(CLASSIFIER_MODEL))
-            model = fit_fraud_classifier(self.features())
-            self.store.save_json(CLASSIFIER_MODEL, model.to_dict())
-            return model
-
-        return self._once("classifier", build)
+        return self._once("classifier", lambda: self._model(CLASSIFIER_MODEL, FraudClassifier, fit_fraud_classifier, refit))[0]
 
     def clusters(self, refit: bool = False) -> ClusterModel:
-        def build():
-            if not refit and self.store.exists(CLUSTER_MODEL):
-                return ClusterModel.from_dict(self.store.load_json(CLUSTER_MODEL))
-            model = fit_transaction_clusters(self.features())
-            self.store.save_json(CLUSTER_MODEL, model.to_dict())
-            return model
-
-        return self._once("clusters", build)
+        return self._once("clusters", lambda: self._model(CLUSTER_MODEL, ClusterModel, fit_transaction_clusters, refit))[0]
+
+    def _fit_id(self, name: str) -> str:
+        return self.store.load_json(name)["fit_id"]
+
+    # -- hybrid ------------------------------------------------------------
+    def hybrid_key(self) -> dict:
+        self.classifier()
+        self.clusters()
+        return {
+            "features": self.features_key(),
+            "classifier": self._fit_id(CLASSIFIER_MODEL),
+            "clusters": self._fit_id(CLUSTER_MODEL),
+        }
+
+    def build_hybrid(self) -> DataFrame:
+        """Rebuild and store ``hybrid_detection``, replacing any earlier version."""
+        key = self.hybrid_key()
+        self.store.replace("hybrid_detection", hybrid_from_models(self.features(), self.classifier(), self.clusters()))
+        self.store.mark("hybrid_detection", key)
+        self._memo["hybrid"] = self.store.read("hybrid_detection")
+        return self._memo["hybrid"]
 
     def hybrid(self) -> DataFrame:
-        return self._once(
-            "hybrid",
-            lambda: hybrid_from_models(self.features(), self.classifier(), self.clusters()).checkpoint(eager=True),
-        )
+        """The stored hybrid table, rebuilt first if it is missing or stale."""
+        def get():
+            if self.store.built_from("hybrid_detection", self.hybrid_key()):
+                return self.store.read("hybrid_detection")
+            return self.build_hybrid()
+
+        return self._once("hybrid", get)
 
     def report(self) -> DataFrame:
         return hybrid_report(self.hybrid())

@@ -56,59 +56,57 @@ def csv_reject_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- features and data quality ---------------------------------------------
 def build_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing 30-day features of every sale, stored as ``features``."""
-    ctx = _ctx(spark, source_dir)
-    ctx.store.replace("features", ctx.features())
-    return ctx.store.read("features")
+    return _ctx(spark, source_dir).build_features()
 
 
 def return_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale's return indicator as the anomaly model uses it."""
-    tx = _ctx(spark, source_dir).transactions()
+    tx = _ctx(spark, source_dir).feed()
     return tx.select("transaction_id", "return_reason", is_return("return_reason").alias("is_return"))
 
 
 def deduplicate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed without exact repeated deliveries."""
-    return reports.deduplicate_transactions(_ctx(spark, source_dir).transactions())
+    return reports.deduplicate_transactions(_ctx(spark, source_dir).feed())
 
 
 def transaction_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs, distinct values and repeats per column of the feed."""
-    return reports.transaction_quality_report(_ctx(spark, source_dir).transactions())
+    return reports.transaction_quality_report(_ctx(spark, source_dir).feed())
 
 
 def suspicious_return_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed return-fraud cases per product and store, largest first."""
-    return reports.suspicious_return_clusters(_ctx(spark, source_dir).transactions())
+    return reports.suspicious_return_clusters(_ctx(spark, source_dir).feed())
 
 
 # -- defects -------------------------------------------------------------------
 def defect_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily damaged returns, mean price and volume per product."""
-    return defects.defect_timeseries(_ctx(spark, source_dir).transactions())
+    return defects.defect_timeseries(_ctx(spark, source_dir).feed())
 
 
 def top_defect_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product with the largest single-day damaged-return count."""
-    series = defects.defect_timeseries(_ctx(spark, source_dir).transactions(), sort=False)
+    series = defects.defect_timeseries(_ctx(spark, source_dir).feed(), sort=False)
     return defects.top_defect_product(series)
 
 
 def top_defect_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily series of the top defect product."""
-    series = defects.defect_timeseries(_ctx(spark, source_dir).transactions(), sort=False)
+    series = defects.defect_timeseries(_ctx(spark, source_dir).feed(), sort=False)
     return defects.top_defect_series(series)
 
 
 def product_defect_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product-days above the product's mean + 3 sd of daily damaged returns."""
-    series = defects.defect_timeseries(_ctx(spark, source_dir).transactions(), sort=False)
+    series = defects.defect_timeseries(_ctx(spark, source_dir).feed(), sort=False)
     return defects.product_defect_spikes(series)
 
 
 def defect_price_suppression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily vs trailing 30-day price of the top defect product."""
-    tx = _ctx(spark, source_dir).transactions()
+    tx = _ctx(spark, source_dir).feed()
     return defects.defect_price_suppression(tx, defects.defect_timeseries(tx, sort=False))
 
 
@@ -194,17 +192,12 @@ def sigma_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- hybrid table and its views ------------------------------------------------
 def build_hybrid_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features with both scores, risk label and bucket, stored as ``hybrid_detection``."""
-    ctx = _ctx(spark, source_dir)
-    ctx.store.replace("hybrid_detection", ctx.hybrid())
-    return ctx.store.read("hybrid_detection")
+    return _ctx(spark, source_dir).build_hybrid()
 
 
 def scan_hybrid_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row and column of the stored hybrid table (built if absent)."""
-    ctx = _ctx(spark, source_dir)
-    if not ctx.store.exists("hybrid_detection"):
-        ctx.store.replace("hybrid_detection", ctx.hybrid())
-    return ctx.store.read("hybrid_detection")
+    return _ctx(spark, source_dir).hybrid()
 
 
 def risk_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,5 +308,4 @@ def run_risk_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
 def restart_risk_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run again after a stop: keep the loaded table, rebuild the rest; table row counts."""
     result = pipeline.run_risk_analytics(spark, source_dir)
-    ctx = _ctx(spark, source_dir)
-    return pipeline.table_counts(spark, ctx.store, list(result.tables))
+    return pipeline.table_counts(spark, result.store, list(result.tables))

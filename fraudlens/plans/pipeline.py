@@ -5,7 +5,8 @@ Steps, in order (a failing step raises and stops the run):
 1. create the namespace; load the CSV exports into ``transactions`` only if
    that table is absent (rejected lines go to ``transactions_rejected``);
 2. build ``features`` over every sale -- the loaded CSV rows and the store
-   feed table -- and store it;
+   feed table -- and store it (the run keeps its tables in its own
+   namespace, apart from single jobs over the feed table);
 3. fit and save the fraud classifier; evaluate it;
 4. fit and save the k-means anomaly model; store ``kmeans_scored``;
 5. store ``hybrid_detection``;
@@ -26,15 +27,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.models.classifier import fit_fraud_classifier
-from fraudlens.models.clusters import fit_transaction_clusters
 from fraudlens.models.evaluation import classifier_metrics, metrics_frame
 from fraudlens.operators import defects, distributions, hybrid, reports
-from fraudlens.operators.features import build_features
-from fraudlens.plans.context import CLASSIFIER_MODEL, CLUSTER_MODEL, RiskContext
-from fraudlens.schema import TRANSACTION_COLUMNS
+from fraudlens.plans.context import RiskContext
 from fraudlens.sources.csv_lines import parse_transaction_lines, rejected_lines
-from fraudlens.sources.store import TableStore
+from fraudlens.sources.store import TableStore, namespace_for_source
 
 log = logging.getLogger(__name__)
 
@@ -75,59 +72,56 @@ def load_transactions(store: TableStore, lines: DataFrame, table: str = "transac
 class RunResult:
     load: dict
     metrics: dict
+    store: TableStore
     tables: dict = field(default_factory=dict)
     store_category_risk: DataFrame | None = None
 
 
+def run_namespace(source_dir: str) -> str:
+    """The namespace of whole runs over ``source_dir`` (apart from single jobs)."""
+    return namespace_for_source(source_dir, prefix="retail_run")
+
+
 def run_risk_analytics(
     spark: SparkSession,
     source_dir: str,
     namespace: str | None = None,
-    include_feed: bool = True,
     after_step=None,
 ) -> RunResult:
     """Run every step in order and return the stored results.
 
-    ``include_feed`` adds the store feed table (``retail_transactions``) to
-    the loaded CSV rows as modelling input.  ``after_step(name)`` is called
-    after each step, for progress reporting.
+    ``after_step(name)`` is called after each step (progress reporting; a
+    raising callback stops the run there, as any failing step does).
     """
-    ctx = RiskContext(spark, source_dir, namespace)
+    ctx = RiskContext(spark, source_dir, namespace or run_namespace(source_dir), include_loaded=True)
     store = ctx.store
     done = after_step or (lambda name: None)
 
     load = load_transactions(store, ctx.source("transaction_csv_lines"))
     done("load_transactions")
 
-    tx = store.read("transactions").select(*TRANSACTION_COLUMNS)
-    if include_feed:
-        tx = tx.unionByName(ctx.transactions().select(*TRANSACTION_COLUMNS))
-    store.replace("features", build_features(tx))
-    features = store.read("features")
+    features = ctx.build_features()
     done("build_features")
 
-    clf = fit_fraud_classifier(features)
-    store.save_json(CLASSIFIER_MODEL, clf.to_dict())
+    clf = ctx.classifier(refit=True)
     done("train_fraud_classifier")
 
     metrics = classifier_metrics(features, clf)
     store.replace("classifier_metrics", metrics_frame(spark, metrics))
     done("evaluate_fraud_classifier")
 
-    km = fit_transaction_clusters(features)
-    store.save_json(CLUSTER_MODEL, km.to_dict())
+    km = ctx.clusters(refit=True)
     done("train_anomaly_clusters")
 
     store.replace("kmeans_scored", hybrid.score_anomaly_distances(features, km))
     done("score_anomaly_distances")
 
-    store.replace("hybrid_detection", hybrid.hybrid_from_models(features, clf, km))
-    hyb = store.read("hybrid_detection")
+    hyb = ctx.build_hybrid()
     done("build_hybrid_detection")
 
     report = hybrid.hybrid_report(hyb)
     risk = reports.store_category_risk(hyb)
-    series = defects.defect_timeseries(tx, sort=False)
+    series = defects.defect_timeseries(ctx.transactions(), sort=False)
     outputs = {
         "store_category_risk": risk,
         "defect_timeseries": series,
@@ -146,7 +140,7 @@ def run_risk_analytics(
     stored_risk = store.read("store_category_risk").orderBy(
         F.desc_nulls_last("avg_fraud_prob"), F.desc_nulls_last("avg_anomaly_score")
     )
-    return RunResult(load=load, metrics=metrics, tables=counts, store_category_risk=stored_risk)
+    return RunResult(load=load, metrics=metrics, store=store, tables=counts, store_category_risk=stored_risk)
 
 
 def table_counts(spark: SparkSession, store: TableStore, names: list[str] | None = None) -> DataFrame:

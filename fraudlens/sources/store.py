@@ -109,6 +109,34 @@ class TableStore:
         self.replace(name, df)
         return True
 
+    # -- provenance --------------------------------------------------------
+    def fingerprint(self, path: str) -> str:
+        """A digest of the files under ``path``: names, sizes and modification times.
+
+        Used to tell whether a stored table was built from the same input.
+        """
+        p = self._Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return "missing"
+        items = []
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            items.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()
+
+    def mark(self, name: str, key: dict) -> None:
+        """Record what the current version of ``name`` was built from."""
+        self.save_json(f"_built_{name}", {"key": key, "path": self.current_path(name)})
+
+    def built_from(self, name: str, key: dict) -> bool:
+        """True when the current version of ``name`` was built from ``key``."""
+        if not self.exists(f"_built_{name}") or not self.exists(name):
+            return False
+        meta = self.load_json(f"_built_{name}")
+        return meta.get("key") == key and meta.get("path") == self.current_path(name)
+
     # -- models ----------------------------------------------------------
     def save_json(self, name: str, payload: dict) -> str:
         """Save a small parameter object (a fitted model) as a one-row table."""
