@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import probs_array
-from fraudlens.models.encoding import column_stats, impute, level_match
+from fraudlens.models.encoding import column_stats, impute, level_index, level_match, level_value
 
 NUMERIC_INPUTS = ["txn_30d", "returns_30d", "avg_price_30d", "transaction_amount"]
 CATEGORICAL_INPUTS = ["product_category", "store_location", "return_reason"]
@@ -57,13 +57,7 @@ class FraudClassifier:
         for name in self.numeric:
             z = z + F.lit(float(self.numeric_weights[name])) * impute(F.col(name), self.means[name])
         for name, levels in self.categorical.items():
-            weights = self.level_weights[name]
-            term = None
-            for level, w in zip(levels, weights):
-                cond = level_match(F.col(name), level)
-                term = F.when(cond, F.lit(float(w))) if term is None else term.when(cond, F.lit(float(w)))
-            if term is not None:
-                z = z + term.otherwise(F.lit(0.0))
+            z = z + level_value(level_index(F.col(name), levels), self.level_weights[name])
         return z
 
     def probability(self) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import is_return
-from fraudlens.models.encoding import column_stats, impute, level_match
+from fraudlens.models.encoding import column_stats, impute, level_index, level_match, level_value
 
 TRANSACTION_NUMERIC = [
     "transaction_amount",
@@ -107,28 +107,47 @@ class ClusterModel:
         """The row's vector as a list of double columns, in stored order."""
         return self.standardized() + self.indicators()
 
-    def _squared_distance(self, j: int, z: list[Column]) -> Column:
+    def _squared_distance(self, j: int, z: list[Column], level: Column | None) -> Column:
         center = self.centers[j]
         d = len(self.numeric)
         total = F.lit(0.0)
         for i in range(d):
             total = total + (z[i] - F.lit(float(center[i]))) ** 2
-        if self.categorical is not None and self.levels:
+        if level is not None:
+            # The indicator block: sum_l c_l^2, plus 1 - 2 c_l for the row's own level.
             cat = center[d:]
             base = sum(c * c for c in cat)
-            col = F.col(self.categorical)
-            adj = None
-            for lvl, c in zip(self.levels, cat):
-                cond = level_match(col, lvl)
-                v = F.lit(1.0 - 2.0 * c)
-                adj = F.when(cond, v) if adj is None else adj.when(cond, v)
-            total = total + F.lit(float(base)) + adj.otherwise(F.lit(0.0))
+            total = total + F.lit(float(base)) + level_value(level, [1.0 - 2.0 * c for c in cat])
         return F.greatest(total, F.lit(0.0))
 
+    def level(self) -> Column | None:
+        """The row's categorical level index (-1 unseen), or None without a categorical."""
+        if self.categorical is None or not self.levels:
+            return None
+        return level_index(F.col(self.categorical), self.levels)
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """``df`` with the row's standardised inputs and level index as columns.
+
+        :meth:`distances` and everything built on it read these columns, so
+        each input is computed once per row however many centres and
+        consumers use it, and the distance expressions stay small enough for
+        generated code even when a filter is pushed below them.
+        """
+        cols = {f"_kz{i}": z for i, z in enumerate(self.standardized())}
+        level = self.level()
+        if level is not None:
+            cols["_klvl"] = level
+        return df.withColumns(cols)
+
+    def prepared_columns(self) -> list[str]:
+        return [f"_kz{i}" for i in range(len(self.numeric))] + (["_klvl"] if self.level() is not None else [])
+
     def distances(self) -> list[Column]:
-        """Euclidean distance to each centre, in centroid-id order."""
-        z = self.standardized()
-        return [F.sqrt(self._squared_distance(j, z)) for j in range(self.k)]
+        """Euclidean distance to each centre, in centroid-id order (needs :meth:`prepare`)."""
+        z = [F.col(f"_kz{i}") for i in range(len(self.numeric))]
+        level = F.col("_klvl") if self.level() is not None else None
+        return [F.sqrt(self._squared_distance(j, z, level)) for j in range(self.k)]
 
     def nearest_distances(self) -> Column:
         """``array<struct<centroid_id, distance>>`` ascending by distance, ties by id."""
@@ -162,10 +181,11 @@ class ClusterModel:
 def _assign(df: DataFrame, model: ClusterModel) -> DataFrame:
     """Rows with ``_cid`` (1-based nearest centre, ties to the lower id) and vector parts."""
     vec = model.vector()
+    prepared = model.prepare(df.select("*", *[v.alias(f"_v{i}") for i, v in enumerate(vec)]))
     ds = model.distances()
     nearest = F.array_sort(F.array(*[F.struct(d.alias("d"), F.lit(j + 1).alias("id")) for j, d in enumerate(ds)]))
-    return df.select(F.get(nearest, 0)["id"].alias("_cid"), F.get(nearest, 0)["d"].alias("_dist"),
-                     *[v.alias(f"_v{i}") for i, v in enumerate(vec)])
+    return prepared.select(F.get(nearest, 0)["id"].alias("_cid"), F.get(nearest, 0)["d"].alias("_dist"),
+                           *[f"_v{i}" for i in range(len(vec))])
 
 
 def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, tuple[int, list[float], float]]:

@@ -67,3 +67,24 @@ def column_stats(
         out["levels"][name] = sort_levels(row[f"_l{i}"] or [], bool(row[f"_z{i}"]))
     out["extra"] = {k: v for k, v in row.items() if not k.startswith("_")}
     return out
+
+
+def level_index(col: Column, levels: list) -> Column:
+    """0-based position of ``col`` among ``levels`` (NULL matches the NULL level); -1 if unseen.
+
+    One ``array_position`` over the named levels, so scoring costs one lookup
+    per categorical column rather than one comparison per level.
+    """
+    named = [lvl for lvl in levels if lvl is not None]
+    null_at = levels.index(None) if None in levels else -1
+    if not named:
+        return F.when(col.isNull(), F.lit(null_at)).otherwise(F.lit(-1))
+    pos = F.array_position(F.array(*[F.lit(v) for v in named]), col).cast("int") - F.lit(1)
+    return F.when(col.isNull(), F.lit(null_at)).otherwise(pos)
+
+
+def level_value(index: Column, values: list[float], default: float = 0.0) -> Column:
+    """``values[index]``, or ``default`` when the index is -1 (an unseen level)."""
+    if not values:
+        return F.lit(default)
+    return F.coalesce(F.get(F.array(*[F.lit(float(v)) for v in values]), index), F.lit(default))

@@ -99,7 +99,10 @@ def detect_anomalies(
     at most 0.001 n) and is returned as column ``cutoff``.
     """
     keep = keep if keep is not None else ["transaction_id"]
-    scored = features.select(*keep, model.normalized_distance().alias("normalized_distance"))
+    scored = model.prepare(features).select(*keep, model.normalized_distance().alias("normalized_distance"))
+    # Scored once into the checkpoint folder: the cut-off passes and the final
+    # filter read the stored column instead of re-evaluating the distances.
+    scored = scored.checkpoint(eager=True)
     if cutoff is None:
         cutoff = contamination_cutoff(scored, contamination, exact)
     if cutoff is None:

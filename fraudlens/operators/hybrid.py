@@ -51,7 +51,7 @@ def score_anomaly_distances(features: DataFrame, model: ClusterModel) -> DataFra
     (ties by id); ``centroid_id`` and ``anomaly_score`` are its first entry.
     """
     base = [c for c in FEATURE_TABLE_COLUMNS if c != "anomaly_type"]
-    scored = features.select(*base, is_return("return_reason").alias("is_return")).withColumn(
+    scored = model.prepare(features.select(*base, is_return("return_reason").alias("is_return"))).withColumn(
         "nearest_centroids_distance", model.nearest_distances()
     )
     first = F.get(F.col("nearest_centroids_distance"), 0)
@@ -67,7 +67,7 @@ def score_anomaly_distances(features: DataFrame, model: ClusterModel) -> DataFra
 def assign_clusters(features: DataFrame, model: ClusterModel) -> DataFrame:
     """Nearest centre and all centre distances per row, input columns once."""
     keep = [c for c in features.columns if c not in ("is_return", "centroid_id", "nearest_centroids_distance")]
-    out = features.select(*keep, is_return("return_reason").alias("is_return")).withColumn(
+    out = model.prepare(features.select(*keep, is_return("return_reason").alias("is_return"))).withColumn(
         "nearest_centroids_distance", model.nearest_distances()
     )
     return out.select(
@@ -122,7 +122,7 @@ def hybrid_from_models(
         probs_array(p).alias("predicted_fraud_flag_probs"),
     )
     dist = clusters.nearest_distances()
-    km = base.select(F.col("transaction_id").alias("_km_id"), F.get(dist, 0)["distance"].alias("anomaly_score"))
+    km = clusters.prepare(base).select(F.col("transaction_id").alias("_km_id"), F.get(dist, 0)["distance"].alias("anomaly_score"))
     joined = base.join(lr, base["transaction_id"] == lr["_lr_id"], "left").join(
         km, base["transaction_id"] == km["_km_id"], "left"
     )
@@ -143,10 +143,10 @@ def score_in_place(
     its own (streaming).
     """
     p = classifier.probability()
-    out = features.withColumn("fraud_prob", p).withColumn(
+    out = clusters.prepare(features.withColumn("fraud_prob", p)).withColumn(
         "predicted_fraud_flag", classifier.predicted_flag(F.col("fraud_prob"))
     ).withColumn("anomaly_score", F.get(clusters.nearest_distances(), 0)["distance"])
-    return with_risk_labels(out, anomaly_cutoff, high_cutoff)
+    return with_risk_labels(out.drop(*clusters.prepared_columns()), anomaly_cutoff, high_cutoff)
 
 
 def hybrid_report(hybrid: DataFrame) -> DataFrame:

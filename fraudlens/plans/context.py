@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.models.classifier import FraudClassifier, fit_fraud_classifier
 from fraudlens.models.clusters import ClusterModel, fit_transaction_clusters
 from fraudlens.operators.features import build_features
-from fraudlens.operators.hybrid import hybrid_from_models, hybrid_report
+from fraudlens.operators.hybrid import hybrid_from_models, hybrid_report, score_anomaly_distances
 from fraudlens.session import ensure_checkpoint_dir, use_utc
 from fraudlens.sources.store import TableStore, namespace_for_source
 
@@ -123,6 +123,28 @@ class RiskContext:
     def _fit_id(self, name: str) -> str:
         return self.store.load_json(name)["fit_id"]
 
+    # -- k-means scores ------------------------------------------------------
+    def scored_key(self) -> dict:
+        self.clusters()
+        return {"features": self.features_key(), "clusters": self._fit_id(CLUSTER_MODEL)}
+
+    def build_scored(self) -> DataFrame:
+        """Rebuild and store ``kmeans_scored``, replacing any earlier version."""
+        key = self.scored_key()
+        self.store.replace("kmeans_scored", score_anomaly_distances(self.features(), self.clusters()))
+        self.store.mark("kmeans_scored", key)
+        self._memo["scored"] = self.store.read("kmeans_scored")
+        return self._memo["scored"]
+
+    def scored(self) -> DataFrame:
+        """The stored ``kmeans_scored`` table, rebuilt first if missing or stale."""
+        def get():
+            if self.store.built_from("kmeans_scored", self.scored_key()):
+                return self.store.read("kmeans_scored")
+            return self.build_scored()
+
+        return self._once("scored", get)
+
     # -- hybrid ------------------------------------------------------------
     def hybrid_key(self) -> dict:
         self.classifier()

@@ -147,9 +147,7 @@ def train_anomaly_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_anomaly_distances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distances to every centre and the anomaly score, stored as ``kmeans_scored``."""
-    ctx = _ctx(spark, source_dir)
-    ctx.store.replace("kmeans_scored", hybrid.score_anomaly_distances(ctx.features(), ctx.clusters()))
-    return ctx.store.read("kmeans_scored")
+    return _ctx(spark, source_dir).build_scored()
 
 
 def assign_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,18 +170,14 @@ def detect_anomalies_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.detect_anomalies(ctx.features(), ctx.clusters(), 0.023, exact=False)
 
 
-def _scored(ctx: RiskContext) -> DataFrame:
-    return hybrid.score_anomaly_distances(ctx.features(), ctx.clusters())
-
-
 def sigma_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean + 3 sample sd of the anomaly score."""
-    return distributions.sigma_threshold(_scored(_ctx(spark, source_dir)))
+    return distributions.sigma_threshold(_ctx(spark, source_dir).scored())
 
 
 def sigma_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scored rows strictly above the mean + 3 sigma threshold."""
-    scored = _scored(_ctx(spark, source_dir))
+    scored = _ctx(spark, source_dir).scored()
     return distributions.above_sigma(scored, "anomaly_score").select(
         "transaction_id", "product_id", "store_location", "centroid_id", "anomaly_score"
     )

@@ -110,10 +110,10 @@ def run_risk_analytics(
     store.replace("classifier_metrics", metrics_frame(spark, metrics))
     done("evaluate_fraud_classifier")
 
-    km = ctx.clusters(refit=True)
+    ctx.clusters(refit=True)
     done("train_anomaly_clusters")
 
-    store.replace("kmeans_scored", hybrid.score_anomaly_distances(features, km))
+    ctx.build_scored()
     done("score_anomaly_distances")
 
     hyb = ctx.build_hybrid()

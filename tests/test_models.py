@@ -117,7 +117,7 @@ def test_kmeans_laws(spark):
         assert np.allclose(members.mean(axis=0), cent[j], atol=1e-9)
         assert abs(np.sqrt((d[assign == j, j] ** 2).mean()) - model.radii[j]) < 1e-9
     again = ClusterModel.from_dict(model.to_dict())
-    dist = [r[0] for r in df.select(again.nearest_distances()).collect()]
+    dist = [r[0] for r in again.prepare(df).select(again.nearest_distances()).collect()]
     for i, arr in enumerate(dist):
         ds = [e["distance"] for e in arr]
         assert ds == sorted(ds)
