@@ -31,6 +31,9 @@ TRANSACTION_SCHEMA = T.StructType(
     ]
 )
 
+# The labelled feed: the sale columns plus the investigators' case type.
+LABELED_SCHEMA = T.StructType(TRANSACTION_SCHEMA.fields + [T.StructField("anomaly_type", T.StringType())])
+
 # The header line every CSV export file starts with.
 CSV_HEADER = ",".join(TRANSACTION_COLUMNS)
 
