@@ -6,10 +6,9 @@ an id present ``n`` times yields ``n**3`` rows, and a NULL id matches nothing
 (NULL prediction and score, label 'Normal', bucket 'LOW').
 
 When predictions and scores are computed from the features themselves (the
-usual case), :func:`hybrid_from_models` hash-partitions the features once by
-``transaction_id`` and derives both scored sides from that same partitioned
-data: the three join inputs share one exchange, so the sale rows cross the
-network once, and adaptive execution can split a hot id's partition.
+usual case), :func:`hybrid_from_models` scores every row in place and joins
+only the rows of repeated ids, found by an ids-only aggregation and broadcast
+behind a size check, so unique-id rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -104,29 +103,62 @@ def hybrid_detection(
     return with_risk_labels(joined.drop("_lr_id", "_km_id"), anomaly_cutoff, high_cutoff).select(*HYBRID_COLUMNS)
 
 
+# Most repeated ids broadcast to split unique-id rows from repeated-id rows.
+REPEATED_ID_BROADCAST_LIMIT = 2_000_000
+
+
 def hybrid_from_models(
     features: DataFrame,
     classifier: FraudClassifier,
     clusters: ClusterModel,
     anomaly_cutoff: float = 3.0,
     high_cutoff: float = 4.0,
-    num_partitions: int | None = None,
+    broadcast_limit: int = REPEATED_ID_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """The hybrid table with both sides scored from ``features`` in one exchange."""
-    f = features.select(*FEATURE_TABLE_COLUMNS)
-    base = f.repartition(num_partitions, "transaction_id") if num_partitions else f.repartition("transaction_id")
+    """The hybrid table with both sides scored from ``features``.
+
+    Same rows as :func:`hybrid_detection` over predictions and scores of the
+    same features.  Both scores are computed in place (a projection).  The
+    ids present more than once come from an ids-only aggregation; when there
+    are at most ``broadcast_limit`` of them they are broadcast, rows of unique
+    (or NULL) ids pass straight through, and only rows of repeated ids go
+    through the self-joins -- no shuffle of the full rows.  Beyond the limit
+    the plain shuffle joins of :func:`hybrid_detection` are used.
+    """
     p = classifier.probability()
-    lr = base.select(
-        F.col("transaction_id").alias("_lr_id"),
+    scored = clusters.prepare(features.select(*FEATURE_TABLE_COLUMNS)).select(
+        *FEATURE_TABLE_COLUMNS,
         classifier.predicted_flag(p).alias("predicted_fraud_flag"),
         probs_array(p).alias("predicted_fraud_flag_probs"),
+        F.get(clusters.nearest_distances(), 0)["distance"].alias("anomaly_score"),
     )
-    dist = clusters.nearest_distances()
-    km = clusters.prepare(base).select(F.col("transaction_id").alias("_km_id"), F.get(dist, 0)["distance"].alias("anomaly_score"))
-    joined = base.join(lr, base["transaction_id"] == lr["_lr_id"], "left").join(
-        km, base["transaction_id"] == km["_km_id"], "left"
+    repeated_ids = (
+        features.filter(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("transaction_id")
     )
-    return with_risk_labels(joined.drop("_lr_id", "_km_id"), anomaly_cutoff, high_cutoff).select(*HYBRID_COLUMNS)
+    if repeated_ids.count() > broadcast_limit:
+        return hybrid_detection(features, scored, scored, anomaly_cutoff, high_cutoff)
+    ids = F.broadcast(repeated_ids)
+    tid = F.col("transaction_id")
+    single = scored.join(ids, "transaction_id", "left_anti").select(
+        *FEATURE_TABLE_COLUMNS,
+        F.when(tid.isNotNull(), F.col("predicted_fraud_flag")).alias("predicted_fraud_flag"),
+        F.when(tid.isNotNull(), F.col("predicted_fraud_flag_probs")).alias("predicted_fraud_flag_probs"),
+        F.when(tid.isNotNull(), F.col("anomaly_score")).alias("anomaly_score"),
+    )
+    multi = scored.join(ids, "transaction_id", "left_semi")
+    lr = multi.select(F.col("transaction_id").alias("_lr_id"), "predicted_fraud_flag", "predicted_fraud_flag_probs")
+    km = multi.select(F.col("transaction_id").alias("_km_id"), "anomaly_score")
+    base = multi.select(*FEATURE_TABLE_COLUMNS)
+    repeated = (
+        base.join(lr, base["transaction_id"] == lr["_lr_id"])
+        .join(km, base["transaction_id"] == km["_km_id"])
+        .select(*FEATURE_TABLE_COLUMNS, "predicted_fraud_flag", "predicted_fraud_flag_probs", "anomaly_score")
+    )
+    return with_risk_labels(single.unionByName(repeated), anomaly_cutoff, high_cutoff).select(*HYBRID_COLUMNS)
 
 
 def score_in_place(
