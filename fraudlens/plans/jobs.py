@@ -70,6 +70,11 @@ def deduplicate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.deduplicate_transactions(_ctx(spark, source_dir).feed())
 
 
+def transaction_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids delivered again with changed values, every version side by side."""
+    return reports.transaction_corrections(_ctx(spark, source_dir).feed())
+
+
 def transaction_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs, distinct values and repeats per column of the feed."""
     return reports.transaction_quality_report(_ctx(spark, source_dir).feed())
