@@ -61,13 +61,6 @@ def input_sources(names: list[str]) -> list[str]:
     return out
 
 
-def with_return_indicator(df: DataFrame) -> DataFrame:
-    """Add ``is_return`` (0 only for exactly 'No Return') when it is missing."""
-    if "is_return" in df.columns:
-        return df
-    return df.withColumn("is_return", is_return("return_reason"))
-
-
 @dataclass
 class ClusterModel:
     numeric: list[str]

@@ -35,13 +35,6 @@ HYBRID_COLUMNS = FEATURE_TABLE_COLUMNS + [
     "risk_bucket",
 ]
 
-KMEANS_SCORED_COLUMNS = [c for c in FEATURE_TABLE_COLUMNS if c != "anomaly_type"] + [
-    "is_return",
-    "centroid_id",
-    "nearest_centroids_distance",
-    "anomaly_score",
-]
-
 
 def score_anomaly_distances(features: DataFrame, model: ClusterModel) -> DataFrame:
     """The kmeans_scored table: features (without ``anomaly_type``) plus distances.

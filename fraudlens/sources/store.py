@@ -102,13 +102,6 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def write_if_absent(self, name: str, df: DataFrame) -> bool:
-        """Write ``df`` only when ``name`` has no committed version; True if written."""
-        if self.exists(name):
-            return False
-        self.replace(name, df)
-        return True
-
     # -- provenance --------------------------------------------------------
     def fingerprint(self, path: str) -> str:
         """A digest of the files under ``path``: names, sizes and modification times.
