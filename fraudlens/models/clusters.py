@@ -172,28 +172,51 @@ class ClusterModel:
 
 
 def _assign(df: DataFrame, model: ClusterModel) -> DataFrame:
-    """Rows with ``_cid`` (1-based nearest centre, ties to the lower id) and vector parts."""
-    vec = model.vector()
-    prepared = model.prepare(df.select("*", *[v.alias(f"_v{i}") for i, v in enumerate(vec)]))
-    ds = model.distances()
-    nearest = F.array_sort(F.array(*[F.struct(d.alias("d"), F.lit(j + 1).alias("id")) for j, d in enumerate(ds)]))
-    return prepared.select(F.get(nearest, 0)["id"].alias("_cid"), F.get(nearest, 0)["d"].alias("_dist"),
-                           *[f"_v{i}" for i in range(len(vec))])
+    """Rows with ``_cid`` (nearest centre, ties to the lower id), ``_dist``, inputs and level."""
+    prepared = model.prepare(df)
+    keep = model.prepared_columns()
+    with_d = prepared.select(*keep, *[d.alias(f"_d{j}") for j, d in enumerate(model.distances())])
+    dmin = F.least(*[F.col(f"_d{j}") for j in range(model.k)]) if model.k > 1 else F.col("_d0")
+    cid = None
+    for j in range(model.k):
+        cond = F.col(f"_d{j}") == F.col("_dist")
+        cid = F.when(cond, F.lit(j + 1)) if cid is None else cid.when(cond, F.lit(j + 1))
+    return with_d.withColumn("_dist", dmin).select(cid.alias("_cid"), "_dist", *keep)
 
 
 def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, tuple[int, list[float], float]]:
-    dim = len(model.numeric) + len(model.levels)
+    """Per cluster: size, mean vector and sum of squared distances, in one pass.
+
+    Grouped by cluster and categorical level, so the aggregate carries only
+    the numeric sums; the indicator means are the level counts over the
+    cluster size.  At most k times the number of levels rows come back.
+    """
+    d = len(model.numeric)
+    has_level = "_klvl" in model.prepared_columns()
+    keys = ["_cid"] + (["_klvl"] if has_level else [])
     rows = (
         _assign(df, model)
-        .groupBy("_cid")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.col("_dist") ** 2).alias("ss"),
-            *[F.avg(f"_v{i}").alias(f"m{i}") for i in range(dim)],
+            *[F.sum(f"_kz{i}").alias(f"s{i}") for i in range(d)],
         )
         .collect()
     )
-    return {r["_cid"]: (r["n"], [r[f"m{i}"] for i in range(dim)], r["ss"]) for r in rows}
+    out: dict[int, list] = {}
+    for r in rows:
+        acc = out.setdefault(r["_cid"], [0, [0.0] * d, 0.0, [0] * len(model.levels)])
+        acc[0] += r["n"]
+        acc[2] += r["ss"]
+        for i in range(d):
+            acc[1][i] += r[f"s{i}"]
+        if has_level and r["_klvl"] is not None and r["_klvl"] >= 0:
+            acc[3][r["_klvl"]] += r["n"]
+    return {
+        cid: (n, [s / n for s in sums] + [c / n for c in counts], ss)
+        for cid, (n, sums, ss, counts) in out.items()
+    }
 
 
 def fit_cluster_model(
