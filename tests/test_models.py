@@ -140,3 +140,26 @@ def test_scored_table_shape(spark):
     out = score_anomaly_distances(df, model)
     assert out.columns[-4:] == ["is_return", "centroid_id", "nearest_centroids_distance", "anomaly_score"]
     assert out.filter("anomaly_score is null").count() == 0
+
+
+def test_detect_anomalies_brute_force(spark):
+    from fraudlens.operators.anomalies import detect_anomalies
+
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(size=(300, 2)), rng.normal(size=(300, 2)) + 6, rng.normal(size=(8, 2)) * 8])
+    rows = [(f"r{i}", float(x), float(y)) for i, (x, y) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "transaction_id string, x double, y double")
+    model = fit_cluster_model(df, ["x", "y"], None, k=3, seed=42)
+    for exact in (True, False):
+        got = {r["transaction_id"]: r["normalized_distance"] for r in detect_anomalies(df, model, 0.05, exact=exact).collect()}
+        z = np.column_stack([(pts[:, i] - model.means[c]) / model.sds[c] for i, c in enumerate(["x", "y"])])
+        cent = np.array(model.centers)
+        d = np.sqrt(((z[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2))
+        nd = (d / np.array(model.radii)[None, :]).min(axis=1)
+        cut = np.quantile(nd, 0.95)
+        want = {f"r{i}" for i in range(len(pts)) if nd[i] > cut}
+        if exact:
+            assert set(got) == want
+            assert all(abs(got[k] - nd[int(k[1:])]) < 1e-9 for k in got)
+        else:
+            assert abs(len(got) - len(want)) <= 0.001 * len(pts) + 1
