@@ -41,7 +41,7 @@ def inject_anomalies(returns: DataFrame, count: int = 50, seed: int = 42) -> Dat
 
     ``is_planted`` marks the planted rows; input rows are kept unchanged,
     repeats included.  The order is a global sort on a seeded hash of each
-    row's values (ties are identical rows).
+    row's values (ties are identical rows, spread over tasks by a row id).
     """
     spark = returns.sparkSession
     ids = spark.range(0, count, 1, 1)
@@ -67,7 +67,10 @@ def inject_anomalies(returns: DataFrame, count: int = 50, seed: int = 42) -> Dat
     both = base.unionByName(planted)
     cols = ["product_id", "return_rate", "avg_transaction_amount", "days_since_purchase", "is_planted", "_k"]
     order = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return both.orderBy(order, *cols).drop("_k")
+    # Identical rows share a sort key; the row id after it only reorders them
+    # among themselves (no visible change) but lets the range partitioner
+    # split a large group of copies across tasks.
+    return both.withColumn("_r", F.monotonically_increasing_id()).orderBy(order, *cols, "_r").drop("_k", "_r")
 
 
 def return_rate_outliers(returns: DataFrame, sigmas: float = 3.0) -> DataFrame:
