@@ -66,3 +66,30 @@ def test_window_spans_block_edges(spark):
 def test_return_indicator(spark):
     df = spark.createDataFrame([("No Return",), ("no return",), ("No Return ",), (None,), ("Damaged",)], "return_reason string")
     assert [r[0] for r in df.select(is_return()).collect()] == [0, 1, 1, 1, 1]
+
+
+def test_hot_key_matches_reference_sql(spark, scratch):
+    import os
+    import uuid
+
+    from fraudlens.operators.features import FEATURE_TABLE_SQL
+
+    from .oracle import assert_same
+
+    # Made-up feed: one product, store and second hold a third of all rows.
+    base = dt.datetime(2024, 6, 1)
+    rows = []
+    for i in range(3000):
+        rows.append((f"h{i}", base, 7, "p", "c", "S", float(i % 13), "Damaged" if i % 5 == 0 else "No Return", 0, None))
+    for i in range(6000):
+        t = base + dt.timedelta(days=(i % 90) - 45, seconds=i * 37 % 86400)
+        rows.append((f"o{i}", t, 7 if i % 3 else 8, "p", "c", ["S", "T", None][i % 3], float(i % 17) if i % 11 else None,
+                     [None, "No Return", "Wrong Item", "no return"][i % 4], 0, None))
+    schema = TRANSACTION_SCHEMA.fieldNames()
+    df = spark.createDataFrame(rows, ", ".join(
+        f"{n} {t}" for n, t in zip(schema + ["anomaly_type"],
+                                   ["string", "timestamp", "bigint", "string", "string", "string", "double", "string", "int", "string"])))
+    folder = os.path.join(scratch, f"hot-{uuid.uuid4().hex[:6]}")
+    df.write.parquet(os.path.join(folder, "retail_transactions.parquet"))
+    tx = spark.read.parquet(os.path.join(folder, "retail_transactions.parquet"))
+    assert_same(build_features(tx), FEATURE_TABLE_SQL, folder)
