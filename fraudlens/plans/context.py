@@ -27,7 +27,7 @@ CLASSIFIER_MODEL = "model_fraud_classifier"
 CLUSTER_MODEL = "model_anomaly_clusters"
 
 # Bumped whenever the code that builds a stored result changes its meaning.
-FORMAT = 1
+FORMAT = 2
 
 
 class RiskContext:
@@ -104,7 +104,7 @@ class RiskContext:
 
     # -- models ------------------------------------------------------------
     def _model(self, name: str, cls, fit, refit: bool):
-        key = self.features_key()
+        key = {**self.features_key(), "model_format": FORMAT}
         if not refit and self.store.exists(name):
             saved = self.store.load_json(name)
             if saved.get("trained_on") == key:
