@@ -206,58 +206,72 @@ def risk_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hybrid_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirteen-column analyst view of the hybrid table, fraud probability by label."""
     return _ctx(spark, source_dir).report()
 
 
 def suspicious_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hybrid rows flagged by the classifier or scoring above 4."""
     return hybrid.suspicious_transactions(_ctx(spark, source_dir).hybrid())
 
 
 def anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anomaly columns of the hybrid table with ``is_anomaly`` (score above 3)."""
     return hybrid.anomaly_flags(_ctx(spark, source_dir).hybrid())
 
 
 def store_category_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and category: volume, returns, mean scores and flagged rows."""
     return reports.store_category_risk(_ctx(spark, source_dir).hybrid())
 
 
 def risk_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store-by-category matrix of the mean fraud probability, in long form."""
     return reports.risk_heatmap(reports.store_category_risk(_ctx(spark, source_dir).hybrid()))
 
 
 def risk_bucket_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and confirmed fraud per risk label and bucket, with their share."""
     return hybrid.risk_bucket_summary(_ctx(spark, source_dir).hybrid())
 
 
 def model_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-tab of predicted flag, anomaly flag and true label."""
     return hybrid.model_agreement(_ctx(spark, source_dir).hybrid())
 
 
 def flagged_product_store_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flagged rows per product and store, largest first."""
     return hybrid.flagged_product_store_counts(_ctx(spark, source_dir).hybrid())
 
 
 def fraud_prob_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty-bin density histogram of the fraud probability per true class."""
     return distributions.fraud_prob_histogram(_ctx(spark, source_dir).report())
 
 
 def anomaly_score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifty-bin histogram of the anomaly score with the mean + 3 sigma threshold."""
     return distributions.anomaly_score_histogram(_ctx(spark, source_dir).report())
 
 
 def score_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kernel density curves of both scores, evaluated at every value."""
     return distributions.score_density(_ctx(spark, source_dir).report())
 
 
 def score_density_binned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kernel density curves of both scores from pre-binned counts."""
     return distributions.score_density_binned(_ctx(spark, source_dir).report())
 
 
 def risk_quadrant_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded sample of up to 15,000 rows with their whole-table risk quadrant."""
     return distributions.risk_quadrant_sample(_ctx(spark, source_dir).report())
 
 
 def quadrant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and confirmed fraud per risk quadrant over the whole table."""
     return distributions.quadrant_counts(_ctx(spark, source_dir).report())
 
 
@@ -287,14 +301,17 @@ def export_returns_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inject_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The return statistics with 50 planted outliers, in seeded random order."""
     return anomalies.inject_anomalies(_ctx(spark, source_dir).source("returns_data"))
 
 
 def return_rate_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return-statistics rows above the mean + 3 sd return rate."""
     return anomalies.return_rate_outliers(_ctx(spark, source_dir).source("returns_data"))
 
 
 def planted_anomaly_recall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many planted outliers the contamination detector flags."""
     return anomalies.planted_anomaly_recall(_ctx(spark, source_dir).source("returns_data"))
 
 
