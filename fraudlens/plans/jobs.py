@@ -276,19 +276,20 @@ def quadrant_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate percentiles (rank error below 0.001 n) of both scores."""
+    """Approximate percentiles (rank error below 0.001 n) of both scores, in one pass."""
     report = _ctx(spark, source_dir).report()
+    scores = ["anomaly_score", "fraud_prob"]
     levels = F.array(*[F.lit(q) for q in QUANTILE_LEVELS])
-    parts = []
-    for score in ("anomaly_score", "fraud_prob"):
-        vals = report.agg(F.percentile_approx(score, levels, 10_000).alias("v"))
-        parts.append(
-            vals.select(
-                F.lit(score).alias("score"),
-                F.explode(F.arrays_zip(levels.alias("q"), F.coalesce(F.col("v"), F.array_repeat(F.lit(None).cast("double"), len(QUANTILE_LEVELS))).alias("value"))).alias("z"),
-            ).select("score", F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value"))
-        )
-    return parts[0].unionByName(parts[1])
+    empty = F.array_repeat(F.lit(None).cast("double"), len(QUANTILE_LEVELS))
+    row = report.agg(*[F.percentile_approx(c, levels, 10_000).alias(c) for c in scores])
+    per_score = row.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("score"), F.coalesce(F.col(c), empty).alias("v")) for c in scores])
+        ).alias("s")
+    )
+    return per_score.select(
+        "s.score", F.explode(F.arrays_zip(levels.alias("q"), F.col("s.v").alias("value"))).alias("z")
+    ).select("score", F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value"))
 
 
 # -- return statistics ---------------------------------------------------------
