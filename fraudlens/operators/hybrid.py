@@ -125,12 +125,15 @@ def hybrid_from_models(
         probs_array(p).alias("predicted_fraud_flag_probs"),
         F.get(clusters.nearest_distances(), 0)["distance"].alias("anomaly_score"),
     )
+    # Written once to the checkpoint folder: the count and every branch below
+    # read the same small table instead of re-aggregating the ids.
     repeated_ids = (
         features.filter(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select("transaction_id")
+        .checkpoint(eager=True)
     )
     if repeated_ids.count() > broadcast_limit:
         return hybrid_detection(features, scored, scored, anomaly_cutoff, high_cutoff)
