@@ -103,13 +103,12 @@ class BacktrackingEncoder:
 
 @lru_cache(maxsize=2)
 def _encoder(ranks: SharedFile) -> TextEncoder:
-    pieces, encoder = regex.compile(BYTE_LEVEL_PATTERN), BacktrackingEncoder(read_ranks(ranks()))
+    encoder = BacktrackingEncoder(read_ranks(ranks()))
 
-    def encode_part(part: str) -> bytes:
-        found = (piece.encode().decode("latin-1") for piece in pieces.findall(part))
-        return pack_ids([token for piece in found for token in encoder.encode(piece)])
+    def encode_piece(piece: str) -> bytes:
+        return pack_ids(encoder.encode(piece.encode().decode("latin-1")))
 
-    return TextEncoder(encode_part)
+    return TextEncoder(regex.compile(BYTE_LEVEL_PATTERN).findall, encode_piece)
 
 
 @lru_cache(maxsize=2)

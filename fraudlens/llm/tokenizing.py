@@ -27,7 +27,7 @@ BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Parts a worker remembers, about 200 bytes each, and the longest of them.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 300_000
 LONGEST_REMEMBERED = 64
 
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
@@ -47,22 +47,59 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class TextEncoder(dict):
-    """Packed ids by part of a text, each part given without its leading space."""
+    """Packed ids by part of a text, each part given without its leading space.
 
-    def __init__(self, encode_part: Callable[[str], bytes]):
-        self.encode_part = encode_part
+    ``split`` cuts a part into the pieces that a vocabulary encodes separately,
+    and ``encode_piece`` encodes one.  ``lead`` is how pieces show that a space
+    came before them.  For parts that ``split`` returns None for,
+    ``encode_whole`` is asked instead.
+    """
+
+    def __init__(
+        self,
+        split: Callable[[str], list[str] | None],
+        encode_piece: Callable[[str], bytes],
+        lead: str = " ",
+        encode_whole: Callable[[str], bytes] | None = None,
+    ):
+        self.split, self.encode_piece, self.encode_whole = split, encode_piece, encode_whole
+        self.lead = lead
+        self.inner: dict[str, bytes] = {}  # pieces without a space before them
 
     def __missing__(self, part: str) -> bytes:
-        ids = self.encode_part(" " + part)
+        pieces = self.split(" " + part)
+        if pieces is not None and len(pieces) == 1:
+            ids = self.encode_piece(pieces[0])
+        else:
+            ids = self._join(" " + part, pieces)
         if len(part) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PARTS:
                 self.clear()
             self[part] = ids
         return ids
 
+    def _join(self, part: str, pieces: list[str] | None) -> bytes:
+        if pieces is None:
+            return self.encode_whole(part)
+        found, lead = [], self.lead
+        for piece in pieces:
+            if len(piece) > len(lead) and piece.startswith(lead):
+                found.append(self[piece[len(lead) :]])
+                continue
+            ids = self.inner.get(piece)
+            if ids is None:
+                ids = self.encode_piece(piece)
+                if len(piece) <= LONGEST_REMEMBERED:
+                    if len(self.inner) >= REMEMBERED_PARTS // 8:
+                        self.inner.clear()
+                    self.inner[piece] = ids
+            found.append(ids)
+        return b"".join(found)
+
     def encode(self, text: str) -> bytes:
         parts = _CUT.split(text) if _BLANK_BEFORE_SPACE.search(text) else text.split(" ")
-        return self.encode_part(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
+        first = self._join(parts[0], self.split(parts[0]))
+        return first + b"".join(map(self.__getitem__, parts[1:]))
 
 
 def _byte_characters() -> list[str]:
@@ -72,31 +109,6 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
-def _part_encoder(content: str) -> Callable[[str], bytes]:
-    """Encodes a part; plain ones skip the library's slow splitting step."""
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    steps = json.loads(content)
-    split, lower = steps["pre_tokenizer"], "Lowercase" in json.dumps(steps["normalizer"])
-    if split["type"] == "Sequence":
-        pattern = split["pretokenizers"][0]["pattern"]["Regex"]
-    else:
-        pattern = BYTE_LEVEL_PATTERN
-    pieces, model = regex.compile(pattern), tokenizer.model
-    characters = dict(enumerate(_byte_characters()))
-
-    def encode_part(part: str) -> bytes:
-        if not _PLAIN.fullmatch(part):
-            return pack_ids(tokenizer.encode(part, add_special_tokens=False).ids)
-        ids = []
-        for piece in pieces.findall(part.lower() if lower else part):
-            shown = piece.encode().decode("latin-1").translate(characters)
-            ids += [token.id for token in model.tokenize(shown)]
-        return pack_ids(ids)
-
-    return encode_part
-
-
 class SharedFile:
     """A vocabulary file's content, sent to each executor once.
 
@@ -119,10 +131,45 @@ class SharedFile:
         return isinstance(other, SharedFile) and other.digest == self.digest
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def text_encoder(vocabulary: SharedFile) -> TextEncoder:
-    """This worker's encoder for a ``tokenizers`` file, made once and kept."""
-    return TextEncoder(_part_encoder(vocabulary().decode()))
+    """This worker's encoder for a ``tokenizers`` file, made once and kept.
+
+    The library's splitting step is slow, so plain parts are split here.
+    """
+    content = vocabulary().decode()
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    steps = json.loads(content)
+    words_only = steps["pre_tokenizer"]["type"] == "Sequence"  # lower case, no white space
+    if words_only:
+        pattern = steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    else:
+        pattern = BYTE_LEVEL_PATTERN
+    find, tokenize = regex.compile(pattern).findall, tokenizer.model.tokenize
+    shown = dict(enumerate(_byte_characters()))
+
+    def split(part: str) -> list[str] | None:
+        if not (part.isascii() and part.isprintable() or _PLAIN.fullmatch(part)):
+            return None
+        if words_only:
+            part = part.lower()
+        word = part[1:]
+        if word.isalpha() and part[0] == " ":
+            return [word] if words_only else [part]
+        return find(part)
+
+    def encode_piece(piece: str) -> bytes:
+        if piece.isascii():
+            piece = piece.replace(" ", shown[32]).replace("\n", shown[10])
+        else:
+            piece = piece.encode().decode("latin-1").translate(shown)
+        return pack_ids([token.id for token in tokenize(piece)])
+
+    def encode_whole(part: str) -> bytes:
+        return pack_ids(tokenizer.encode(part, add_special_tokens=False).ids)
+
+    return TextEncoder(split, encode_piece, "" if words_only else " ", encode_whole)
 
 
 def token_ids(spark: SparkSession, path: str, column: str = "text") -> Column:
