@@ -18,10 +18,11 @@ task, and one product can hold a tenth of the feed.  Instead:
 
 1. rows are pre-aggregated to one row per key and second (map-side partial
    aggregation, so a hot product shrinks to at most one row per second);
-2. time is cut into blocks as long as the window; each per-second row is
-   copied once into the next block as context, so the window of any row lies
-   inside its own block's partition, and a product is spread over
-   ``span / 30 days`` independent window partitions;
+2. time is cut into blocks as long as the window, so a product is spread over
+   ``span / 30 days`` independent window partitions.  A row's window is its own
+   block up to the row plus the end of the block before, from 30 days earlier.
+   Both parts are running sums, so the work is linear in the rows of a block,
+   and nothing is subtracted, so no rounding error builds up;
 3. per-second results are joined back to the rows on the null-safe key
    (the per-second side has one row per key, so the join keeps one output
    row per input row; adaptive execution splits a hot key's partition).
@@ -41,23 +42,40 @@ WINDOW_SECONDS = 2_592_000
 def _trailing_sums(
     per_second: DataFrame, keys: list[str], sums: dict[str, str], window_seconds: int
 ) -> DataFrame:
-    """Sum columns over ``[sec - window, sec]`` per key, block-partitioned.
+    """Sum columns over ``[sec - window, sec]`` per key, from running sums of two blocks.
 
     ``per_second`` has one row per (keys, ``_sec``).  Returns keys, ``_sec``
     and one column per entry of ``sums`` (source -> output name).
     """
-    sec = F.col("_sec")
-    offsets = F.when(sec.isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
-    expanded = per_second.withColumn("_copy", F.explode(offsets)).withColumn(
-        "_block", F.floor(sec / F.lit(window_seconds)) + F.col("_copy")
+    span = F.lit(window_seconds)
+    blocks = per_second.withColumn("_block", F.floor(F.col("_sec") / span))
+    block = Window.partitionBy(*keys, "_block")
+    up_to = block.orderBy("_sec").rowsBetween(Window.unboundedPreceding, 0)
+    since = block.orderBy(F.desc("_sec")).rowsBetween(Window.unboundedPreceding, 0)
+    sums_up_to = F.struct(*(F.sum(x).over(up_to).alias(x) for x in sums))
+    sums_since = F.struct(*(F.sum(x).over(since).alias(x) for x in sums))
+    running = blocks.select(*keys, "_sec", "_block", sums_up_to.alias("_up"), sums_since.alias("_since"))
+
+    # Each row appears in its own block, and a window later with all that followed it.
+    names = ("_block", "_at", "_own", "_sums")
+    own = (F.col("_block"), F.col("_sec"), F.lit(True), F.col("_up"))
+    later = (F.col("_block") + 1, F.col("_sec") + span, F.lit(False), F.col("_since"))
+    own, later = (F.struct(*(x.alias(y) for x, y in zip(row, names))) for row in (own, later))
+    places = F.when(F.col("_sec").isNull(), F.array(own)).otherwise(F.array(own, later))
+    placed = running.withColumn("_place", F.explode(places)).select(*keys, "_sec", "_place.*")
+    # The part of the block before starts with its first row that is not too old:
+    # the nearest one at or after the row's own time, a window later.
+    from_end = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.desc("_at"), "_own")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    w = Window.partitionBy(*keys, "_block").orderBy("_sec").rangeBetween(-window_seconds, 0)
-    return expanded.select(
-        *keys,
-        "_sec",
-        "_copy",
-        *[F.sum(src).over(w).alias(dst) for src, dst in sums.items()],
-    ).filter(F.col("_copy") == 0).drop("_copy")
+    before = F.last(F.when(~F.col("_own"), F.col("_sums")), ignorenulls=True).over(from_end)
+    totals = [
+        (F.coalesce(F.col("_sums")[x], F.lit(0)) + F.coalesce(F.col("_before")[x], F.lit(0))).alias(y)
+        for x, y in sums.items()
+    ]
+    return placed.withColumn("_before", before).where("_own").select(*keys, "_sec", *totals)
 
 
 def trailing_features_by_second(tx: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

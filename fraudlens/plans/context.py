@@ -27,30 +27,18 @@ CLASSIFIER_MODEL = "model_fraud_classifier"
 CLUSTER_MODEL = "model_anomaly_clusters"
 
 # Bumped whenever the code that builds a stored result changes its meaning.
-FORMAT = 2
+FORMAT = 3
 
 
 class RiskContext:
-    """Tables and models of one source folder.
-
-    With ``include_loaded`` the modelling input is the feed table plus the
-    rows loaded from the CSV exports into the stored ``transactions`` table
-    (the whole run); otherwise the feed table alone.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        namespace: str | None = None,
-        include_loaded: bool = False,
-    ):
+    """Tables and models of one source folder, built from its feed table."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, namespace: str | None = None):
         use_utc(spark)
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.store = TableStore(spark, namespace or namespace_for_source(self.source_dir))
-        self.include_loaded = include_loaded
         self._memo: dict = {}
 
     # -- sources ---------------------------------------------------------
@@ -63,14 +51,6 @@ class RiskContext:
     def feed(self) -> DataFrame:
         return self.source("retail_transactions")
 
-    def transactions(self) -> DataFrame:
-        """The modelling input: the feed, plus the loaded CSV rows when asked."""
-        feed = self.feed()
-        if not self.include_loaded:
-            return feed
-        cols = [c for c in feed.columns if c != "anomaly_type"]
-        return self.store.read("transactions").select(*cols).unionByName(feed.select(*cols))
-
     def _once(self, key, build):
         if key not in self._memo:
             self._memo[key] = build()
@@ -79,16 +59,13 @@ class RiskContext:
     # -- features ----------------------------------------------------------
     def features_key(self) -> dict:
         def key():
-            out = {"format": FORMAT, "source": self.store.fingerprint(self.source_path("retail_transactions"))}
-            if self.include_loaded:
-                out["loaded"] = self.store.current_path("transactions")
-            return out
+            return {"format": FORMAT, "source": self.store.fingerprint(self.source_path("retail_transactions"))}
 
         return self._once("features_key", key)
 
     def build_features(self) -> DataFrame:
         """Rebuild and store ``features``, replacing any earlier version."""
-        self.store.replace("features", build_features(self.transactions()))
+        self.store.replace("features", build_features(self.feed()))
         self.store.mark("features", self.features_key())
         self._memo["features"] = self.store.read("features")
         return self._memo["features"]

@@ -4,9 +4,8 @@ Steps, in order (a failing step raises and stops the run):
 
 1. create the namespace; load the CSV exports into ``transactions`` only if
    that table is absent (rejected lines go to ``transactions_rejected``);
-2. build ``features`` over every sale -- the loaded CSV rows and the store
-   feed table -- and store it (the run keeps its tables in its own
-   namespace, apart from single jobs over the feed table);
+2. build ``features`` over the store feed table and store it (the run keeps
+   its tables in its own namespace, apart from single jobs);
 3. fit and save the fraud classifier; evaluate it;
 4. fit and save the k-means anomaly model; store ``kmeans_scored``;
 5. store ``hybrid_detection``;
@@ -93,7 +92,7 @@ def run_risk_analytics(
     ``after_step(name)`` is called after each step (progress reporting; a
     raising callback stops the run there, as any failing step does).
     """
-    ctx = RiskContext(spark, source_dir, namespace or run_namespace(source_dir), include_loaded=True)
+    ctx = RiskContext(spark, source_dir, namespace or run_namespace(source_dir))
     store = ctx.store
     done = after_step or (lambda name: None)
 
@@ -121,7 +120,7 @@ def run_risk_analytics(
 
     report = hybrid.hybrid_report(hyb)
     risk = reports.store_category_risk(hyb)
-    series = defects.defect_timeseries(ctx.transactions(), sort=False)
+    series = defects.defect_timeseries(ctx.feed(), sort=False)
     outputs = {
         "store_category_risk": risk,
         "defect_timeseries": series,

@@ -10,7 +10,7 @@ import pytest
 
 from fraudlens.plans.pipeline import load_transactions
 from fraudlens.sources.csv_lines import parse_transaction_lines, rejected_lines
-from fraudlens.sources.files import read_transactions_csv, write_csv
+from fraudlens.sources.files import read_csv, read_export_lines, read_transactions_csv, write_csv
 from fraudlens.sources.store import TableStore
 
 from .conftest import data_dir
@@ -45,6 +45,50 @@ def test_parse_rules(spark):
     assert rejected == [5, 8]
 
 
+def test_fields_at_the_ends_long_fields_and_text_after_quotes(spark):
+    long = "x" * 200_000 + '""' * 50_000
+    lines = [
+        ",2024-03-15,1,a,b,c,1.5,d,1",
+        "T2,2024-03-15,1,a,,c,1.5,d,1",
+        "T3,2024-03-15,1,a,b,c,1.5,d,",
+        f'T4,2024-03-15,1,"{long}",b,c,1.5,d,1',
+        'T5,2024-03-15,1,"a, b" c,b,c,1.5,d,1',
+        ",,,,,,,,",
+        ",,,,,,,",
+    ]
+    rows = [(n, "f.csv", n + 2, line) for n, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    found = parse_transaction_lines(table, keep_position=True).orderBy("line_id").collect()
+    assert [x.transaction_id for x in found] == [None, "T2", "T3", "T4", "T5", None]
+    assert found[1].product_category is None and found[2].fraud_flag is None
+    assert found[3].product_name == long.replace('""', '"')
+    assert found[4].product_name == '"a, b" c'
+    assert [x.line_no for x in rejected_lines(table).collect()] == [8]
+
+
+def test_text_with_blanks_commas_and_quotes_survives(spark, scratch):
+    rows = [(" Harbor Point ", 'Mug, "Large", red'), (None, '"'), ("\t", "a,b")]
+    path = os.path.join(scratch, f"text-{uuid.uuid4().hex[:6]}")
+    table = spark.createDataFrame(rows, "a string, b string")
+    write_csv(table, path)
+    assert Counter(read_csv(spark, path, table.schema).collect()) == Counter(table.collect())
+
+
+def test_export_files_load_as_their_lines(spark, scratch):
+    folder = os.path.join(scratch, f"exports-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write("\n".join(LINES) + "\n")
+    lines = read_export_lines(spark, folder)
+    found = sorted((x.file_name.rsplit("/")[-1], x.line_no, x.line.rstrip("\r")) for x in lines.collect())
+    # Reading text drops a byte-order mark.
+    expected = [(name, n + 1, x.strip("\r\ufeff")) for name in ("a.csv", "b.csv") for n, x in enumerate(LINES)]
+    assert found == expected
+    ids = [x.transaction_id for x in parse_transaction_lines(lines).collect()]
+    assert Counter(ids) == {"T1": 2, "T2": 2, "T3": 2}
+
+
 def test_csv_round_trip(spark, scratch):
     tx = parse_transaction_lines(spark.read.parquet(f"{data_dir('odd')}/transaction_csv_lines.parquet"))
     path = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:6]}")
