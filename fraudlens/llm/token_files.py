@@ -117,7 +117,7 @@ def _write(
     batches: Iterator[pa.RecordBatch], folder: str, end_id: int, id_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition's rows, sorted by ``doc_id``, to a file and describe it."""
-    kind = f"<u{id_bytes}"
+    kind, end = f"<u{id_bytes}", end_id.to_bytes(4, "little")
     store, path = fs.FileSystem.from_uri(folder)
     part = TaskContext.get().partitionId()
     name = f"part-{part:06}-{uuid.uuid4().hex}.tokens"
@@ -127,12 +127,12 @@ def _write(
             store.create_dir(path)
             file = store.open_output_stream(f"{path}/{name}")
         names += batch["doc_id"].to_pylist()
-        for packed in batch["ids"].to_pylist():
-            row = np.append(np.frombuffer(packed, "<u4"), np.uint32(end_id))
-            if int(row.max()) >= 1 << 8 * id_bytes:
-                raise ValueError(f"an id needs more than {id_bytes} bytes")
-            file.write(row.astype(kind).tobytes())
-            sizes.append(len(row))
+        packed = batch["ids"].to_pylist()
+        ids = np.frombuffer(b"".join(part for x in packed for part in (x, end)), "<u4")
+        if int(ids.max(initial=0)) >= 1 << 8 * id_bytes:
+            raise ValueError(f"an id needs more than {id_bytes} bytes")
+        file.write(ids.astype(kind).tobytes())
+        sizes += [len(x) // 4 + 1 for x in packed]
     if file is None:
         return
     known = np.array([x for x in names if x is not None], np.int64)
@@ -179,7 +179,8 @@ def _documents(file: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
     while row < n:
         stop = min(n, row + step)
         to = ends.select(row, stop)
-        data = np.frombuffer(file.read_at((int(to[-1]) - begin) * width, begin * width), f"<u{width}")
+        data = file.read_at((int(to[-1]) - begin) * width, begin * width)
+        data = np.frombuffer(data, f"<u{width}").astype("<u4").tobytes()
         cuts = [begin, *to.tolist()]
         names = [None] * (min(unnamed, stop) - min(unnamed, row))
         names += (known.select(max(row - unnamed, 0), max(stop - unnamed, 0)) + least).tolist()
@@ -188,7 +189,7 @@ def _documents(file: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
                 pa.array(names, pa.int64()),
                 pa.array([start + x for x in cuts[:-1]], pa.int64()),
                 pa.array(
-                    [data[a - begin : b - begin].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])],
+                    [data[4 * (a - begin) : 4 * (b - begin)] for a, b in zip(cuts, cuts[1:])],
                     pa.binary(),
                 ),
             ],

@@ -12,7 +12,7 @@ import hashlib
 import json
 import os
 import re
-import struct
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -43,7 +43,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 def pack_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 class TextEncoder(dict):
@@ -150,14 +150,12 @@ def text_encoder(vocabulary: SharedFile) -> TextEncoder:
     shown = dict(enumerate(_byte_characters()))
 
     def split(part: str) -> list[str] | None:
-        if not (part.isascii() and part.isprintable() or _PLAIN.fullmatch(part)):
-            return None
-        if words_only:
-            part = part.lower()
         word = part[1:]
-        if word.isalpha() and part[0] == " ":
-            return [word] if words_only else [part]
-        return find(part)
+        if word.isalpha() and word.isascii() and part[0] == " ":
+            return [word.lower()] if words_only else [part]
+        if not _PLAIN.fullmatch(part):
+            return None
+        return find(part.lower() if words_only else part)
 
     def encode_piece(piece: str) -> bytes:
         if piece.isascii():
