@@ -11,6 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
+ROWS_AT_ONCE = 256
+
+
 def per_value(function: Callable, returns: str | DataType) -> Callable[..., Column]:
     """A column function that calls ``function`` once for each row's value.
 
@@ -21,7 +24,12 @@ def per_value(function: Callable, returns: str | DataType) -> Callable[..., Colu
     arrow = to_arrow_type(kind)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([function(x) for x in values.to_pylist()], arrow)
+        # Python objects are made for a few rows at a time, as results can be large.
+        parts = [pa.array([], arrow)]
+        for at in range(0, len(values), ROWS_AT_ONCE):
+            rows = values.slice(at, ROWS_AT_ONCE).to_pylist()
+            parts.append(pa.array([function(x) for x in rows], arrow))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, kind).asNondeterministic()
 

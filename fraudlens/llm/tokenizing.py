@@ -27,7 +27,7 @@ BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Parts a worker remembers, about 200 bytes each, and the longest of them.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 200_000
 LONGEST_REMEMBERED = 64
 
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
