@@ -88,7 +88,10 @@ def fit_fraud_classifier(
     """Fit the classifier on every row with a non-NULL label.
 
     Raises ``ValueError`` when the labels hold a single class (the
-    maximum-likelihood fit would not exist).
+    maximum-likelihood fit would not exist), and ``RuntimeError`` when
+    ``max_iter`` steps don't reach the maximum.  The weight of a level that
+    holds one class only grows without end; such a fit counts as complete once
+    the likelihood no longer changes with it.
     """
     numeric = list(NUMERIC_INPUTS if numeric is None else numeric)
     categorical = list(CATEGORICAL_INPUTS if categorical is None else categorical)
@@ -140,6 +143,8 @@ def fit_fraud_classifier(
         )
         model = glr.fit(assembled)
         iterations = int(model.summary.numIterations)
+        if iterations >= max_iter and _slope(design, model) > 1e-6:
+            raise RuntimeError(f"the classifier's fit did not converge in {max_iter} steps; raise max_iter")
     finally:
         assembled.unpersist()
     coef = model.coefficients.toArray().tolist()
@@ -161,6 +166,19 @@ def fit_fraud_classifier(
     )
 
 
+def _slope(design: DataFrame, model) -> float:
+    """The likelihood's largest slope along any weight, as a share of that input's total size."""
+    inputs = [F.lit(1.0), *(F.col(f"_x{i}") for i in range(len(model.coefficients)))]
+    margin = F.lit(float(model.intercept))
+    for x, weight in zip(inputs[1:], model.coefficients.toArray().tolist()):
+        margin = margin + x * F.lit(weight)
+    rows = design.select("_label", *(x.alias(f"_i{n}") for n, x in enumerate(inputs)), margin.alias("_margin"))
+    error = F.col("_label") - 1 / (1 + F.exp(-F.col("_margin")))
+    names = [f"_i{n}" for n in range(len(inputs))]
+    sums = rows.agg(*(F.sum(error * F.col(n)) for n in names), *(F.sum(F.abs(n)) for n in names)).first()
+    return max(abs(slope) / (size or 1.0) for slope, size in zip(sums[: len(names)], sums[len(names) :]))
+
+
 def predict_fraud(features: DataFrame, model: FraudClassifier) -> DataFrame:
     """``features`` plus ``predicted_fraud_flag`` and ``predicted_fraud_flag_probs``.
 

@@ -142,6 +142,11 @@ class ClusterModel:
         level = F.col("_klvl") if self.level() is not None else None
         return [F.sqrt(self._squared_distance(j, z, level)) for j in range(self.k)]
 
+    def nearest_distance(self) -> Column:
+        """Distance to the nearest centre."""
+        distances = self.distances()
+        return F.least(*distances) if len(distances) > 1 else distances[0]
+
     def nearest_distances(self) -> Column:
         """``array<struct<centroid_id, distance>>`` ascending by distance, ties by id."""
         pairs = F.array(
@@ -226,22 +231,25 @@ def fit_cluster_model(
     k: int = 5,
     seed: int = 42,
     max_iter: int = 100,
-    refine_steps: int = 50,
 ) -> ClusterModel:
-    """Fit k-means on the standardised vectors of ``df``."""
+    """Fit k-means on the standardised vectors of ``df``.
+
+    MLlib's fit takes at most ``max_iter`` steps; further steps then follow
+    until the centres are stable, so the model returned has always converged.
+    """
     needed = input_sources(list(numeric) + ([categorical] if categorical else []))
     base = df.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(base, numeric, categorical, k, seed, max_iter, refine_steps)
+        return _fit(base, numeric, categorical, k, seed, max_iter)
     finally:
         base.unpersist()
 
 
 def _close(a: list[list[float]], b: list[list[float]]) -> bool:
-    return all(abs(x - y) <= 1e-12 * (1.0 + abs(x)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
+    return all(abs(x - y) <= 1e-10 * (1.0 + abs(x)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
 
 
-def _fit(base, numeric, categorical, k, seed, max_iter, refine_steps) -> ClusterModel:
+def _fit(base, numeric, categorical, k, seed, max_iter) -> ClusterModel:
     stats = column_stats(
         base,
         {c: model_input(c) for c in numeric},
@@ -262,23 +270,21 @@ def _fit(base, numeric, categorical, k, seed, max_iter, refine_steps) -> Cluster
     km = KMeans(featuresCol="_features", k=k, seed=seed, maxIter=max_iter, tol=1e-9, initMode="k-means||")
     fitted = km.fit(assembled)
     model.centers = sorted([list(map(float, c)) for c in fitted.clusterCenters()])
-    # Lloyd steps as aggregations until the assignment no longer changes.
-    stable, steps, sizes = False, 0, []
-    final = _cluster_means(base, model)
-    for steps in range(1, refine_steps + 1):
-        new_centers = [list(final[j + 1][1]) if (j + 1) in final else model.centers[j] for j in range(model.k)]
-        new_sizes = [int(final[j + 1][0]) if (j + 1) in final else 0 for j in range(model.k)]
-        if new_sizes == sizes and _close(new_centers, model.centers):
-            stable = True
-            break
-        model.centers, sizes = new_centers, new_sizes
+    # Lloyd steps as aggregations until the centres no longer move.
+    steps = 0
+    while True:
         final = _cluster_means(base, model)
+        centers = [list(final[j + 1][1]) if (j + 1) in final else model.centers[j] for j in range(model.k)]
+        if _close(centers, model.centers):
+            break
+        model.centers = centers
+        steps += 1
     model.sizes = [int(final[j + 1][0]) if (j + 1) in final else 0 for j in range(model.k)]
     model.radii = [
         float((final[j + 1][2] / final[j + 1][0]) ** 0.5) if (j + 1) in final and final[j + 1][0] else 0.0
         for j in range(model.k)
     ]
-    model.info = {"mllib_iterations": int(fitted.summary.numIter), "refine_steps": steps, "stable": stable}
+    model.info = {"mllib_iterations": int(fitted.summary.numIter), "refine_steps": steps}
     return model
 
 

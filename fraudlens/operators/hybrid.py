@@ -7,12 +7,13 @@ an id present ``n`` times yields ``n**3`` rows, and a NULL id matches nothing
 
 When predictions and scores are computed from the features themselves (the
 usual case), :func:`hybrid_from_models` scores every row in place and joins
-only the rows of repeated ids, found by an ids-only aggregation and broadcast
-behind a size check, so unique-id rows are never shuffled.
+only the rows of repeated ids, found by an ids-only aggregation.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from fraudlens.functions.columns import (
 from fraudlens.models.classifier import FraudClassifier
 from fraudlens.models.clusters import ClusterModel
 from fraudlens.schema import FEATURE_TABLE_COLUMNS, LIKELY_FRAUD, NORMAL, TRANSACTION_COLUMNS
+from fraudlens.session import storage_root
 
 HYBRID_COLUMNS = FEATURE_TABLE_COLUMNS + [
     "predicted_fraud_flag",
@@ -96,48 +98,41 @@ def hybrid_detection(
     return with_risk_labels(joined.drop("_lr_id", "_km_id"), anomaly_cutoff, high_cutoff).select(*HYBRID_COLUMNS)
 
 
-# Most repeated ids broadcast to split unique-id rows from repeated-id rows.
-REPEATED_ID_BROADCAST_LIMIT = 2_000_000
-
-
 def hybrid_from_models(
     features: DataFrame,
     classifier: FraudClassifier,
     clusters: ClusterModel,
     anomaly_cutoff: float = 3.0,
     high_cutoff: float = 4.0,
-    broadcast_limit: int = REPEATED_ID_BROADCAST_LIMIT,
 ) -> DataFrame:
     """The hybrid table with both sides scored from ``features``.
 
     Same rows as :func:`hybrid_detection` over predictions and scores of the
     same features.  Both scores are computed in place (a projection).  The
-    ids present more than once come from an ids-only aggregation; when there
-    are at most ``broadcast_limit`` of them they are broadcast, rows of unique
-    (or NULL) ids pass straight through, and only rows of repeated ids go
-    through the self-joins -- no shuffle of the full rows.  Beyond the limit
-    the plain shuffle joins of :func:`hybrid_detection` are used.
+    ids present more than once come from an ids-only aggregation and are
+    written to the shared storage folder, so Spark knows their size and
+    broadcasts them while that is below its own threshold.  Rows of unique (or
+    NULL) ids pass straight through; only rows of repeated ids go through the
+    self-joins.
     """
     p = classifier.probability()
     scored = clusters.prepare(features.select(*FEATURE_TABLE_COLUMNS)).select(
         *FEATURE_TABLE_COLUMNS,
         classifier.predicted_flag(p).alias("predicted_fraud_flag"),
         probs_array(p).alias("predicted_fraud_flag_probs"),
-        F.get(clusters.nearest_distances(), 0)["distance"].alias("anomaly_score"),
+        clusters.nearest_distance().alias("anomaly_score"),
     )
-    # Written once to the checkpoint folder: the count and every branch below
-    # read the same small table instead of re-aggregating the ids.
-    repeated_ids = (
+    spark = features.sparkSession
+    path = f"{storage_root(spark)}/repeated_ids/{uuid.uuid4().hex}"
+    (
         features.filter(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1)
         .select("transaction_id")
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
-    if repeated_ids.count() > broadcast_limit:
-        return hybrid_detection(features, scored, scored, anomaly_cutoff, high_cutoff)
-    ids = F.broadcast(repeated_ids)
+    ids = spark.read.parquet(path)
     tid = F.col("transaction_id")
     single = scored.join(ids, "transaction_id", "left_anti").select(
         *FEATURE_TABLE_COLUMNS,
@@ -173,7 +168,7 @@ def score_in_place(
     p = classifier.probability()
     out = clusters.prepare(features.withColumn("fraud_prob", p)).withColumn(
         "predicted_fraud_flag", classifier.predicted_flag(F.col("fraud_prob"))
-    ).withColumn("anomaly_score", F.get(clusters.nearest_distances(), 0)["distance"])
+    ).withColumn("anomaly_score", clusters.nearest_distance())
     return with_risk_labels(out.drop(*clusters.prepared_columns()), anomaly_cutoff, high_cutoff)
 
 
