@@ -38,6 +38,7 @@ class BacktrackingEncoder:
     def __init__(self, ranks: dict[str, int]):
         self.ranks = ranks
         self.reach = max(map(len, ranks))
+        self.stretch = 4 * self.reach  # searched for longest matches at a time
         self.automaton = ahocorasick.Automaton()
         for token in ranks:
             self.automaton.add_word(token, token)
@@ -75,30 +76,41 @@ class BacktrackingEncoder:
             self.shorter[token] = next((x for x in cuts if x in self.ranks), "")
         return self.shorter[token]
 
-    def longest(self, piece: str, at: int) -> str:
-        end = min(len(piece), at + self.reach)
-        return next(self.automaton.iter_long(piece, at, end))[1]
-
     def encode(self, piece: str) -> list[int]:
-        if piece in self.ranks:
-            return [self.ranks[piece]]
+        ranks, pairs = self.ranks, self.pairs
+        if piece in ranks:
+            return [ranks[piece]]
         tokens: list[str] = []
         dead: set[int] = set()
-        at, size = 0, len(piece)
-        token = self.longest(piece, 0) if piece else ""
+        at, size, before, token = 0, len(piece), "", ""
+        # The longest matches one after another, for starts below ``sure``.
+        matches, sure = iter(()), 0
         while at < size:
-            before = tokens[-1] if tokens else ""
-            while token and (at + len(token) in dead or not self.stable(before, token)):
+            if not token:
+                if at >= sure:
+                    end = at + self.stretch
+                    matches = self.automaton.iter_long(piece[at:end])
+                    sure = size if end >= size else end - self.reach
+                token = next(matches)[1]
+            longest = token
+            while token:
+                if not dead or at + len(token) not in dead:
+                    fits = pairs.get((before, token))
+                    if fits or fits is None and self.stable(before, token):
+                        break
                 token = self.prefix(token)
+            if token is not longest:
+                sure = 0
             if token:
                 tokens.append(token)
                 at += len(token)
-                token = self.longest(piece, at) if at < size else ""
+                before, token = token, ""
             else:
                 dead.add(at)
                 token = tokens.pop()
                 at -= len(token)
-        return [self.ranks[x] for x in tokens]
+                before = tokens[-1] if tokens else ""
+        return [ranks[x] for x in tokens]
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +120,13 @@ def _encoder(ranks: SharedFile) -> TextEncoder:
     def encode_piece(piece: str) -> bytes:
         return pack_ids(encoder.encode(piece.encode().decode("latin-1")))
 
-    return TextEncoder(regex.compile(BYTE_LEVEL_PATTERN).findall, encode_piece)
+    find = regex.compile(BYTE_LEVEL_PATTERN).findall
+
+    def split(part: str) -> list[str]:
+        one_word = part[:1] == " " and part.isascii() and part[1:].isalpha()
+        return [part] if one_word else find(part)
+
+    return TextEncoder(split, encode_piece)
 
 
 @lru_cache(maxsize=2)
