@@ -20,7 +20,7 @@ from fraudlens.functions.columns import is_return
 from fraudlens.models import clusters as cl
 from fraudlens.models.classifier import fraud_probabilities, predict_fraud
 from fraudlens.models.evaluation import classifier_metrics, metrics_frame
-from fraudlens.operators import anomalies, defects, distributions, hybrid, reports
+from fraudlens.operators import anomalies, arrivals, cleaning, defects, distributions, hybrid, reports, trends
 from fraudlens.operators.ranking import roc_auc_binned
 from fraudlens.plans import pipeline
 from fraudlens.plans.context import RiskContext
@@ -53,6 +53,16 @@ def csv_reject_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_lines.csv_reject_report(_ctx(spark, source_dir).source("transaction_csv_lines"))
 
 
+def infer_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per CSV column: values that fit each type, and the type that fits all."""
+    return csv_lines.infer_csv_schema(_ctx(spark, source_dir).source("transaction_csv_lines"))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival date: how many rows were late, and by how much."""
+    return arrivals.late_arrival_report(_ctx(spark, source_dir).source("transaction_arrivals"))
+
+
 # -- features and data quality ---------------------------------------------
 def build_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing 30-day features of every sale, stored as ``features``."""
@@ -70,6 +80,20 @@ def deduplicate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.deduplicate_transactions(_ctx(spark, source_dir).feed())
 
 
+def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed with one spelling per name and no repeats, stored as ``transactions_clean``."""
+    ctx = _ctx(spark, source_dir)
+    ctx.store.replace("spellings", cleaning.preferred_spellings(ctx.feed()))
+    cleaned = cleaning.clean_transactions(ctx.feed(), ctx.store.read("spellings"))
+    ctx.store.replace("transactions_clean", cleaned)
+    return ctx.store.read("transactions_clean")
+
+
+def monthly_return_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return rate and damaged share per product category and month."""
+    return trends.monthly_return_trend(_ctx(spark, source_dir).feed())
+
+
 def transaction_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids delivered again with changed values, every version side by side."""
     return reports.transaction_corrections(_ctx(spark, source_dir).feed())
@@ -109,6 +133,11 @@ def product_defect_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     return defects.product_defect_spikes(series)
 
 
+def mass_defect_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a product's damaged returns spike, with their prices."""
+    return defects.mass_defect_events(_ctx(spark, source_dir).feed())
+
+
 def defect_price_suppression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily vs trailing 30-day price of the top defect product."""
     tx = _ctx(spark, source_dir).feed()
@@ -136,6 +165,18 @@ def fraud_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def store_fraud_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly confirmed-fraud rate and mean fraud probability per store."""
+    ctx = _ctx(spark, source_dir)
+    return trends.store_fraud_trend(ctx.features(), ctx.classifier().probability())
+
+
+def alert_threshold_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts, precision and recall at each fraud-probability threshold in percent."""
+    ctx = _ctx(spark, source_dir)
+    return trends.alert_threshold_table(ctx.features(), ctx.classifier().probability())
+
+
 def approx_fraud_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classifier AUC from score bins, within 0.001 of the exact value."""
     ctx = _ctx(spark, source_dir)

@@ -30,6 +30,7 @@ from fraudlens.models.evaluation import classifier_metrics, metrics_frame
 from fraudlens.operators import defects, distributions, hybrid, reports
 from fraudlens.plans.context import RiskContext
 from fraudlens.sources.csv_lines import parse_transaction_lines, rejected_lines
+from fraudlens.sources.files import read_export_lines
 from fraudlens.sources.store import TableStore, namespace_for_source
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,19 @@ def load_transactions(store: TableStore, lines: DataFrame, table: str = "transac
     return info
 
 
+def load_export_files(store: TableStore, folder: str, table: str = "export_transactions") -> DataFrame:
+    """Load a folder of CSV export files into ``table`` unless it already exists.
+
+    Rows keep the name of their file.  Rejected lines go to ``<table>_rejected``
+    first, so a failure between the two leaves the table absent.
+    """
+    if not store.exists(table):
+        lines = read_export_lines(store.spark, folder)
+        store.replace(f"{table}_rejected", rejected_lines(lines))
+        store.replace(table, parse_transaction_lines(lines, keep_position=True).drop("line_id", "line_no"))
+    return store.read(table)
+
+
 @dataclass
 class RunResult:
     load: dict
