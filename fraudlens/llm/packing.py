@@ -15,7 +15,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.columns import per_value
@@ -36,11 +36,17 @@ def cut(ids: bytes, end_id: int, capacity: int = CAPACITY) -> list[dict]:
     ]
 
 
-def pieces(documents: DataFrame, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` from packed ``ids``."""
+def pieces(
+    documents: DataFrame, end_id: int, capacity: int = CAPACITY, ids: str | Column = "ids"
+) -> DataFrame:
+    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of each document's packed ``ids``.
+
+    Given as a tokenizing expression, the ids are made and cut by the same
+    Python worker, instead of by two that each hold a batch.
+    """
     kind = "array<struct<piece:int,start:long,length:long,ids:binary>>"
     cutter = per_value(lambda ids: cut(ids or b"", end_id, capacity), kind)
-    return documents.select("doc_id", F.inline(cutter("ids")))
+    return documents.select("doc_id", F.inline(cutter(ids)))
 
 
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:

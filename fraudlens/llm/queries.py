@@ -120,7 +120,7 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
     ids = tokenizing.token_ids(spark, tokenizing.vocabulary_file(BYTE_TOKENIZER))
-    pieces = packing.pieces(documents.select("doc_id", ids.alias("ids")), PACKED_END_ID)
+    pieces = packing.pieces(documents, PACKED_END_ID, ids=ids)
     return packing.pack(
         saved(
             pieces.select(
