@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components, saved
@@ -127,7 +127,12 @@ def fit_grid(vectors: DataFrame, size: int, width: int) -> Grid:
 def cells_for_recall(
     vectors: DataFrame, grid: Grid, width: int, least: float, recall: float
 ) -> int:
-    """Cells to visit so that some vectors see the asked share of all their neighbours."""
+    """Cells to visit so that vectors see the asked share of their neighbours.
+
+    It has to hold for the neighbours that some vectors have, where each vector
+    counts the same however many it has, and for partners made at the least
+    cosine, so that links are found as surely where they are rare.
+    """
     chosen = vectors.orderBy(F.xxhash64("unit", F.lit(1))).select("unit").limit(MEASURED_VECTORS)
     sample = np.frombuffer(b"".join(bytes(x.unit) for x in chosen.collect()), "<f8").reshape(-1, width)
 
@@ -135,18 +140,30 @@ def cells_for_recall(
         for batch in batches:
             rows = as_rows(batch["unit"], width)
             near, home = rows @ sample.T >= least, grid.home(rows)
-            ranks = [np.empty(0, np.int64)]
             for n in np.flatnonzero(near.any(axis=0)):
-                cells, times = np.unique(home[near[:, n]], return_counts=True)
-                ranks.append(np.repeat(grid.rank(sample[n], cells), times))
-            rank, times = np.unique(np.concatenate(ranks), return_counts=True)
-            yield pa.RecordBatch.from_arrays([rank, times], ["rank", "times"])
-
-    ranks = vectors.select("unit").mapInArrow(compare, "rank long, times long")
+                others = near[:, n] & (rows != sample[n]).any(axis=1)
+                cells, times = np.unique(home[others], return_counts=True)
+                found = [np.full(len(cells), n), grid.rank(sample[n], cells), times]
+                yield pa.RecordBatch.from_arrays(found, ["vector", "rank", "times"])
+
+    ranks = vectors.select("unit").mapInArrow(compare, "vector long, rank long, times long")
+    ranks = ranks.groupBy("vector", "rank").agg(F.sum("times").alias("times"))
+    share = F.col("times") / F.sum("times").over(Window.partitionBy("vector"))
     # One row for each rank, of which there are no more than cells.
-    rows = sorted(ranks.groupBy("rank").agg(F.sum("times")).collect())
-    times = np.cumsum([n for _, n in rows])
-    return int(rows[np.searchsorted(times, recall * times[-1])][0]) if rows else 1
+    rows = sorted(ranks.select("rank", share.alias("share")).groupBy("rank").agg(F.sum("share")).collect())
+    shares = np.cumsum([x for _, x in rows])
+    real = rows[np.searchsorted(shares, recall * shares[-1])][0] if rows else 1
+    return int(max(real, np.quantile(_made_ranks(sample, grid, least), recall, method="inverted_cdf")))
+
+
+def _made_ranks(sample: np.ndarray, grid: Grid, cosine: float) -> np.ndarray:
+    """Cells until a vector and a partner made at ``cosine`` to it meet, by either's search."""
+    aside = np.random.default_rng(5).normal(size=sample.shape)
+    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-9)
+    partners = cosine * sample + math.sqrt(1 - cosine**2) * aside
+    ways = (sample, grid.home(partners)), (partners, grid.home(sample))
+    return np.min([[grid.rank(x, cell)[0] for x, cell in zip(a, b[:, None])] for a, b in ways], axis=0)
 
 
 def _spread(

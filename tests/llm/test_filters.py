@@ -162,6 +162,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_rare_vector_links_are_found(spark):
+    draw = np.random.default_rng(12)
+    rows = draw.normal(size=(4000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = draw.normal(size=(30, 64)) / 8
+    partners = rows[:30] + aside * draw.uniform(0.25, 0.42, size=(30, 1))
+    rows = np.concatenate([rows, partners / np.linalg.norm(partners, axis=1, keepdims=True)])
+    near = rows @ rows.T >= 0.9
+    np.fill_diagonal(near, False)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {x.vec_id: x.n_links for x in vectors.near_duplicate_vectors(table).collect()}
+    links = np.array([found[n] for n in range(len(rows))])
+    assert near.sum() >= 50
+    assert (links <= near.sum(axis=1)).all()
+    assert links.sum() >= 0.95 * near.sum()
+
+
 def brute_segments(values):
     """Take the best part, then go on to its left and right."""
     sums = [
