@@ -131,13 +131,16 @@ def _decay(weights: list[tuple[float, float]]) -> float:
     return low
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of the likeliest logistic curve, slightly held back."""
+def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope of the likeliest logistic curve, slightly held back.
+
+    Each row counts as often as ``times`` says.
+    """
     rows, at = np.stack([np.ones_like(x), x], axis=1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-rows @ at))
-        slope = rows.T @ (y - p) - 0.1 * at
-        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(2)
+        slope = rows.T @ (times * (y - p)) - 0.1 * at
+        curve = (rows * (times * p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(2)
         at = at + np.clip(np.linalg.solve(curve, slope), -2, 2)
     return float(at[0]), float(at[1])
 
@@ -147,7 +150,8 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Takes up to ``LEARNED_DOCUMENTS`` of each class, chosen by a hash of their
     ids.  A word counts once for each pair of neighbours it has, so that copied
-    passages don't weigh more.  Without toxic labels every score is near 0.
+    passages don't weigh more.  The scores follow the shares that the classes
+    have in all labels.  Without toxic labels every score is near 0.
     """
     chosen = [
         labels.where(F.col("toxic") == toxic)
@@ -209,7 +213,9 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         for _, size, found in rows
     ]
     y = np.array([float(toxic) for toxic, _, _ in rows])
-    curve = _logistic(np.log1p(np.array(surplus)), y)
+    labelled = dict(labels.groupBy(F.col("toxic").cast("int")).count().collect())
+    times = [max(1.0, labelled[toxic] / LEARNED_DOCUMENTS) for toxic in (0, 1)]
+    curve = _logistic(np.log1p(np.array(surplus)), y, np.where(y == 1, times[1], times[0]))
     return ToxicityModel(words_odds, stems, decay, rate, *curve)
 
 

@@ -225,6 +225,24 @@ def test_toxicity_of_documents_not_learned_from(spark):
     assert table.select(toxicity.toxicity(nothing)["score"].alias("s")).where("s > 0.01").count() == 0
 
 
+def test_toxicity_follows_the_shares_of_all_labels(spark, monkeypatch):
+    # Insults and labels made up for the test; every second toxic text has no insult.
+    monkeypatch.setattr(toxicity, "LEARNED_DOCUMENTS", 100)
+    draw = random.Random(13)
+    words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("ado", "ilu", "ore", "ane", "ust")]
+    rows = []
+    for n in range(1500):
+        text = draw.choices(words, k=60)
+        for _ in range(8 * (n % 30 == 0)):
+            text[draw.randrange(60)] = draw.choice(["vrokking", "vrokker", "Zump"])
+        rows.append((n, " ".join(text), int(n % 15 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table.drop("toxic"), table.select("doc_id", "toxic"))
+    scores = [x[0] for x in table.select(toxicity.toxicity(model)["score"], "doc_id").orderBy("doc_id").collect()]
+    assert all((x >= toxicity.THRESHOLD) == (n % 30 == 0) for n, x in enumerate(scores))
+    assert sum(scores) / len(scores) == pytest.approx(1 / 15, abs=0.02)
+
+
 def test_license_families(spark):
     lines = {
         "Released under the MIT License.": "MIT",
