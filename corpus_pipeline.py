@@ -29,10 +29,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group, and those without an id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, that with the smallest id, whichever ids repeat or are missing."""
+    path = f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}/numbered"
+    # Stored, so that a row has the same number whenever it is read.
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id")
+    kept = first.agg(F.min_by("row", order).alias("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
