@@ -10,6 +10,8 @@ MLlib work inside Spark's JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
@@ -76,9 +78,14 @@ OTHER_TEXT = (
     "Students need permission from the general office to use the source material",
     "The committee discussed the license fees for commercial broadcasters",
     "This warranty does not cover damage caused by use under other conditions",
+    "The album was released under the title of its first song",
+    "The film was released under the name of another studio",
+    "The leaflets were distributed under the bridge",
 )
-#: A paragraph is looked at if it holds one of these, in any case.
-TERMS = "licen[sc]|permission|redistribut|copyright|creative commons|\\bcc by\\b|\\bgpl\\b"
+#: A paragraph that holds one of these, in any case, speaks of licences.
+TERMS = "licen[sc]|permission|redistribut|copyright|creative commons|\\bcc[ -]by|gpl"
+#: Words too common to look for.
+COMMON = frozenset("a and any as by following for free in is it may of or that the this to under use with you".split())
 #: Words around a notice in training, so that its own words decide.
 SETTINGS = ("{}", "{}.", "Copyright (c) the authors. {}", "{} See the file for details.", "Note: {}")
 FEATURES = 1 << 12
@@ -102,6 +109,17 @@ def _templates() -> list[tuple[str, str]]:
     return [(family, text) for family, texts in TEMPLATES.items() for text in texts]
 
 
+def _telling_words() -> list[str]:
+    """Words of which a paragraph holds at least one if any template can confirm it."""
+    found = set()
+    for _, text in _templates():
+        words = sorted(set(re.findall(r"[^\W_]+", text.lower())), key=lambda x: (x in COMMON, -len(x), x))
+        # A paragraph without these has too few of the others.
+        enough = next(n for n in range(len(words) + 1) if n / len(words) >= SHARED_WORDS)
+        found.update(words[: len(words) - enough + 1])
+    return sorted(found)
+
+
 def training_rows(spark: SparkSession) -> DataFrame:
     """``text`` and ``family``: every notice in every setting, whole and with words left out."""
     rows = _rows(spark, _templates() + [(UNKNOWN, text) for text in OTHER_TEXT])
@@ -168,16 +186,19 @@ def train(spark: SparkSession) -> LicenseModel:
 def license_statements(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """``doc_id``, ``paragraph``, ``text``, ``family``, ``confidence`` and ``shared``.
 
-    One row for each paragraph, counted from 0, that speaks of licences at all.
+    One row for each paragraph, counted from 0, that speaks of licences at all
+    or states a known one.
     Its family is unknown if the classifier isn't sure or no template of the
     family confirms it; ``shared`` is the best template's share of common words.
     """
     spark = documents.sparkSession
     mentions = f"(?i){TERMS}"
+    letter = r"[\p{L}\p{N}]"
+    looked_at = f"(?iu){TERMS}|(?<!{letter})(?:{'|'.join(_telling_words())})(?!{letter})"
     paragraphs = (
-        documents.where(F.col("text").rlike(mentions))
+        documents.where(F.col("text").rlike(looked_at))
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-        .where(F.col("text").rlike(mentions))
+        .where(F.col("text").rlike(looked_at))
     )
     templates = _rows(spark, _templates()).groupBy("family")
     templates = templates.agg(F.collect_list(_words("text")).alias("templates"))
@@ -186,7 +207,7 @@ def license_statements(documents: DataFrame, model: LicenseModel) -> DataFrame:
         "templates", lambda x: F.size(F.array_intersect(x, _words("text"))) / F.size(x)
     )
     shared = F.coalesce(F.array_max(shares), F.lit(0.0))
-    return found.withColumn("shared", shared).select(
+    found = found.withColumn("shared", shared).select(
         "doc_id",
         "paragraph",
         "text",
@@ -194,3 +215,4 @@ def license_statements(documents: DataFrame, model: LicenseModel) -> DataFrame:
         "confidence",
         "shared",
     )
+    return found.where((F.col("family") != UNKNOWN) | F.col("text").rlike(mentions))

@@ -255,3 +255,15 @@ def test_license_families(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = licenses.license_statements(documents, licenses.train(spark)).collect()
     assert {x.text: (x.family, x.paragraph) for x in found} == {x: (y, 1) for x, y in lines.items()}
+
+
+def test_license_notices_in_other_words(spark):
+    lines = {
+        "Available under CC-BY-SA 4.0": "CC-BY-SA",
+        "Distributed under the BSD 3-Clause terms": "BSD",
+        "Released under GPLv3": "unknown",
+    }
+    others = ["Released under the title Blue Moon", "Held by the clerk under section 4.0"]
+    documents = spark.createDataFrame(list(enumerate([*lines, *others])), "doc_id long, text string")
+    found = licenses.license_statements(documents, licenses.train(spark)).collect()
+    assert {x.text: x.family for x in found} == lines
