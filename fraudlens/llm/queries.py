@@ -6,6 +6,7 @@ its table, with short digests where the operator itself gives texts, ids or file
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm import (
     byte_bpe,
+    infilling,
     licenses,
     packing,
+    part_codes,
     quality,
+    quality_model,
     secrets,
     simhash,
     token_counts,
@@ -162,3 +166,48 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def infilled_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, and the text rebuilt from it, as digests."""
+    return (
+        table(spark, source_dir, "documents")
+        .select("doc_id", infilling.fill_in_middle().alias("found"))
+        .select("doc_id", "found.*")
+        .select(
+            "doc_id",
+            "n",
+            "form",
+            "prefix_chars",
+            "middle_chars",
+            F.sha2("output", 256).alias("output_sha256"),
+            F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+        )
+    )
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of each document by a model that has not seen the held-out fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = table(spark, source_dir, "documents")
+    model = quality_model.learn(documents, table(spark, source_dir, "labels").where(~held_out))
+    score = quality_model.quality_score(model).alias("score")
+    return documents.select("doc_id", held_out.alias("held_out"), score).withColumn(
+        "predicted", (F.col("score") >= quality_model.THRESHOLD).cast("int")
+    )
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code and error of each vector, the error of all vectors with its label, and the codebooks' digest."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = part_codes.part_codes(vectors)
+    coded = saved(coded)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
