@@ -1,16 +1,16 @@
 """Logistic-regression fraud classifier.
 
 Inputs: the trailing features and the amount as numbers (NULL replaced by the
-training mean) and category, store and return reason as one-hot categories.
-The fit is the unregularised maximum-likelihood logistic regression with an
-intercept, solved by MLlib's ``GeneralizedLinearRegression`` (binomial family,
-logit link) with iteratively reweighted least squares: each iteration is one
-aggregation pass over the rows, and it converges in a few dozen passes where
-a first-order solver needs hundreds.  Each category drops its most frequent
-level as the reference (weight 0), which leaves the fitted probabilities
-unchanged and keeps the normal equations full rank; a level not seen in
-training therefore scores like the reference level.  Only the coefficients
-come back to the driver.  Scoring is a plain
+training mean) and category, store and return reason as categories, one indicator
+for each text that occurs, NULL included.  MLlib's ``LogisticRegression`` fits them
+as sparse vectors, so the number of stores or spellings isn't limited.
+
+The fitted probabilities are those of maximum likelihood, without a penalty.  A
+level whose rows all have one label has no finite weight then: its rows get
+probability 0 or 1, and the others are fitted without them.  For fits with a
+penalty see :mod:`fraudlens.models.penalised`.
+
+Only the coefficients come back to the driver.  Scoring is a plain
 column expression built from those coefficients, so it runs inside
 whole-stage code generation, needs no vector columns, and gives the same
 result whether the model was just fitted or loaded from the store.
@@ -24,8 +24,8 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,9 @@ from fraudlens.models.encoding import column_stats, impute, level_index, level_m
 NUMERIC_INPUTS = ["txn_30d", "returns_30d", "avg_price_30d", "transaction_amount"]
 CATEGORICAL_INPUTS = ["product_category", "store_location", "return_reason"]
 
+# Log odds that stand for probability 0 or 1, far beyond any that a fit reaches.
+CERTAIN = 1e5
+
 
 @dataclass
 class FraudClassifier:
@@ -82,16 +85,12 @@ def fit_fraud_classifier(
     label: str = "fraud_flag",
     numeric: list[str] | None = None,
     categorical: list[str] | None = None,
-    max_iter: int = 25,
-    tol: float = 1e-9,
+    max_iter: int = 1000,
+    tol: float = 1e-10,
 ) -> FraudClassifier:
     """Fit the classifier on every row with a non-NULL label.
 
-    Raises ``ValueError`` when the labels hold a single class (the
-    maximum-likelihood fit would not exist), and ``RuntimeError`` when
-    ``max_iter`` steps don't reach the maximum.  The weight of a level that
-    holds one class only grows without end; such a fit counts as complete once
-    the likelihood no longer changes with it.
+    Raises ``ValueError`` when the labels hold a single class.
     """
     numeric = list(NUMERIC_INPUTS if numeric is None else numeric)
     categorical = list(CATEGORICAL_INPUTS if categorical is None else categorical)
@@ -100,8 +99,7 @@ def fit_fraud_classifier(
         train,
         {c: F.col(c) for c in numeric},
         {c: F.col(c) for c in categorical},
-        extra=[F.min(label).alias("label_min"), F.max(label).alias("label_max")]
-        + [F.mode(c).alias(f"mode_{i}") for i, c in enumerate(categorical)],
+        extra=[F.min(label).alias("label_min"), F.max(label).alias("label_max")],
     )
     lo, hi = stats["extra"]["label_min"], stats["extra"]["label_max"]
     if lo is None or lo == hi:
@@ -109,74 +107,118 @@ def fit_fraud_classifier(
     if lo != 0 or hi != 1:
         raise ValueError(f"labels must be 0 or 1, found range {lo}..{hi}")
 
-    cols, names = [], []
-    for c in numeric:
-        cols.append(impute(F.col(c), stats["mean"][c]).alias(f"_x{len(cols)}"))
-        names.append(c)
-    reference = {}
-    for i, c in enumerate(categorical):
-        levels = stats["levels"][c]
-        ref = stats["extra"][f"mode_{i}"]
-        reference[c] = ref if ref in levels else (levels[0] if levels else None)
-        for level in levels:
-            if level == reference[c]:
-                continue
-            cols.append(level_match(F.col(c), level).cast("double").alias(f"_x{len(cols)}"))
-            names.append((c, level))
-    design = train.select(F.col(label).cast("double").alias("_label"), *cols)
-    if not cols:
-        design = design.withColumn("_x0", F.lit(0.0))
-    assembled = VectorAssembler(
-        inputCols=[f"_x{i}" for i in range(max(1, len(cols)))], outputCol="_features"
-    ).transform(design).select("_label", "_features")
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        glr = GeneralizedLinearRegression(
-            featuresCol="_features",
-            labelCol="_label",
-            family="binomial",
-            link="logit",
-            regParam=0.0,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-        )
-        model = glr.fit(assembled)
-        iterations = int(model.summary.numIterations)
-        if iterations >= max_iter and _slope(design, model) > 1e-6:
-            raise RuntimeError(f"the classifier's fit did not converge in {max_iter} steps; raise max_iter")
-    finally:
-        assembled.unpersist()
-    coef = model.coefficients.toArray().tolist()
-    numeric_weights = {c: coef[i] for i, c in enumerate(numeric)}
-    fitted = {name: coef[i] for i, name in enumerate(names) if isinstance(name, tuple)}
-    level_weights = {
-        c: [0.0 if lvl == reference[c] else fitted[(c, lvl)] for lvl in stats["levels"][c]] for c in categorical
-    }
+    levels, means = stats["levels"], stats["mean"]
+    certain, only = _one_sided_levels(train, label, categorical)
+    for c, known in certain.items():
+        train = train.where(~_among(F.col(c), known))
+    sds = {c: stats["sd"][c] or 0.0 for c in numeric}
+    if only is None:
+        weights, intercept, steps = _fit(train, label, means, sds, levels, max_iter, tol)
+    else:  # nothing is left to fit but rows of one class
+        weights, intercept, steps = [0.0] * (len(numeric) + sum(map(len, levels.values()))), only, 0
+
+    # Weights of standardised numbers, turned into weights of the numbers themselves.
+    numeric_weights = {c: w / sds[c] if sds[c] else 0.0 for c, w in zip(numeric, weights)}
+    intercept -= sum(w * (means[c] or 0.0) for c, w in numeric_weights.items())
+    rest = iter(weights[len(numeric) :])
     return FraudClassifier(
         numeric=numeric,
-        means=stats["mean"],
-        categorical={c: stats["levels"][c] for c in categorical},
-        intercept=float(model.intercept),
+        means=means,
+        categorical=levels,
+        intercept=intercept,
         numeric_weights=numeric_weights,
-        level_weights=level_weights,
+        level_weights={c: [certain[c].get(x, w) for x, w in zip(levels[c], rest)] for c in categorical},
         label=label,
         training_rows=int(stats["rows"]),
-        info={"iterations": iterations, "reference_levels": reference},
+        info={"iterations": steps},
     )
 
 
-def _slope(design: DataFrame, model) -> float:
-    """The likelihood's largest slope along any weight, as a share of that input's total size."""
-    inputs = [F.lit(1.0), *(F.col(f"_x{i}") for i in range(len(model.coefficients)))]
-    margin = F.lit(float(model.intercept))
-    for x, weight in zip(inputs[1:], model.coefficients.toArray().tolist()):
-        margin = margin + x * F.lit(weight)
-    rows = design.select("_label", *(x.alias(f"_i{n}") for n, x in enumerate(inputs)), margin.alias("_margin"))
-    error = F.col("_label") - 1 / (1 + F.exp(-F.col("_margin")))
-    names = [f"_i{n}" for n in range(len(inputs))]
-    sums = rows.agg(*(F.sum(error * F.col(n)) for n in names), *(F.sum(F.abs(n)) for n in names)).first()
-    return max(abs(slope) / (size or 1.0) for slope, size in zip(sums[: len(names)], sums[len(names) :]))
+def _among(column: Column, values) -> Column:
+    """Whether a column's text is one of ``values``, of which None stands for NULL."""
+    named = column.isin([x for x in values if x is not None])
+    return F.when(column.isNull(), F.lit(None in values)).otherwise(named)
+
+
+def _one_sided_levels(
+    train: DataFrame, label: str, categorical: list[str]
+) -> tuple[dict[str, dict], float | None]:
+    """Log odds of the levels whose rows have one label only, and of all other rows if these have.
+
+    Without the rows of these levels, others can become one-sided.  Each such step
+    counts for less than those before it, so that the first one decides about a row.
+    """
+    found: dict[str, dict] = {c: {} for c in categorical}
+    if not categorical:
+        return found, None
+    cells = train.groupBy(*categorical).agg(F.count("*").alias("_rows"), F.sum(label).alias("_ones"))
+    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    steps: list[list] = []
+    try:
+        while True:
+            rest = cells
+            for c in categorical:
+                rest = rest.where(~_among(F.col(c), found[c]))
+            total, ones = rest.agg(F.sum("_rows"), F.sum("_ones")).first()
+            if not total or ones in (0, total):
+                only = (CERTAIN if ones else -CERTAIN) if total else 0.0
+                break
+            inputs = F.array(*(F.struct(F.lit(c).alias("input"), F.col(c).alias("level")) for c in categorical))
+            one_sided = (
+                rest.select(F.inline(inputs), "_rows", "_ones")
+                .groupBy("input", "level")
+                .agg(F.sum("_rows").alias("_rows"), F.sum("_ones").alias("_ones"))
+                .where("_ones IN (0, _rows)")
+                .select("input", "level", F.when(F.col("_ones") > 0, 1).otherwise(-1))
+                .collect()  # part of the vocabulary that the model stores
+            )
+            if not one_sided:
+                only = None
+                break
+            steps.append(one_sided)
+            for name, level, sign in one_sided:
+                found[name][level] = sign
+    finally:
+        cells.unpersist()
+    for later, one_sided in enumerate(reversed(steps), 1):
+        for name, level, sign in one_sided:
+            found[name][level] = sign * CERTAIN * 4.0**later
+    return found, only
+
+
+def _fit(
+    train: DataFrame, label: str, means: dict, sds: dict, levels: dict, max_iter: int, tol: float
+) -> tuple[list[float], float, int]:
+    """Weights of standardised numbers and of all levels, the intercept, and the steps taken."""
+    numbers = [
+        ((impute(F.col(c), means[c]) - F.lit(means[c] or 0.0)) / F.lit(sds[c]) if sds[c] else F.lit(0.0)).alias(f"_x{i}")
+        for i, c in enumerate(means)
+    ]
+    # NULL is a level too; the mark keeps it apart from any text.
+    texts = [F.coalesce(F.concat(F.lit("="), c), F.lit("NULL")).alias(f"_t{i}") for i, c in enumerate(levels)]
+    rows = train.select(F.col(label).cast("double").alias("_label"), *numbers, *texts)
+    inputs = [f"_x{i}" for i in range(len(numbers))]
+    if levels:
+        texts, places, shares = ([f"{x}{i}" for i in range(len(levels))] for x in ("_t", "_l", "_v"))
+        for known, text, place in zip(levels.values(), texts, places):
+            labels = ["NULL" if x is None else "=" + x for x in known]
+            rows = StringIndexerModel.from_labels(labels, text, place).transform(rows)
+        # The encoder takes the number of levels from what the indexer notes in the column.
+        one_hot = OneHotEncoder(inputCols=places, outputCols=shares, dropLast=False)
+        rows = one_hot.fit(rows).transform(rows)
+        inputs += shares
+    rows = VectorAssembler(inputCols=inputs, outputCol="_inputs").transform(rows).select("_label", "_inputs")
+    model = LogisticRegression(
+        featuresCol="_inputs",
+        labelCol="_label",
+        regParam=0.0,
+        maxIter=max_iter,
+        tol=tol,
+    ).fit(rows)
+    steps = int(model.summary.totalIterations)
+    if steps >= max_iter:
+        raise RuntimeError(f"the classifier's fit did not converge in {max_iter} steps; raise max_iter")
+    return model.coefficients.toArray().tolist(), float(model.intercept), steps
 
 
 def predict_fraud(features: DataFrame, model: FraudClassifier) -> DataFrame:

@@ -26,6 +26,7 @@ from fraudlens.functions.columns import (
 )
 from fraudlens.models.classifier import FraudClassifier
 from fraudlens.models.clusters import ClusterModel
+from fraudlens.operators.features import add_trailing_features
 from fraudlens.schema import FEATURE_TABLE_COLUMNS, LIKELY_FRAUD, NORMAL, TRANSACTION_COLUMNS
 from fraudlens.session import storage_root
 
@@ -37,6 +38,10 @@ HYBRID_COLUMNS = FEATURE_TABLE_COLUMNS + [
     "risk_bucket",
 ]
 
+NEW_SCORE_COLUMNS = ["transaction_id", "timestamp", "product_id", "store_location"]
+NEW_SCORE_COLUMNS += ["txn_30d", "returns_30d", "avg_price_30d"]
+NEW_SCORE_COLUMNS += ["fraud_prob", "anomaly_score", "hybrid_risk_label", "risk_bucket"]
+
 
 def score_anomaly_distances(features: DataFrame, model: ClusterModel) -> DataFrame:
     """The kmeans_scored table: features (without ``anomaly_type``) plus distances.
@@ -79,6 +84,30 @@ def with_risk_labels(df: DataFrame, anomaly_cutoff: float = 3.0, high_cutoff: fl
     ).withColumn("risk_bucket", risk_bucket("predicted_fraud_flag", "anomaly_score", high_cutoff))
 
 
+def score_new(
+    history: DataFrame, new: DataFrame, classifier: FraudClassifier, clusters: ClusterModel
+) -> DataFrame:
+    """Features, both scores and the risk rules for the rows of ``new`` alone.
+
+    Their trailing features also count the rows of ``history``.
+    """
+    marked = history.select(*TRANSACTION_COLUMNS, F.lit(False).alias("_new")).unionAll(
+        new.select(*TRANSACTION_COLUMNS, F.lit(True))
+    )
+    features = add_trailing_features(marked).where("_new")
+    scored = clusters.prepare(features.withColumn("fraud_prob", classifier.probability())).select(
+        "*",
+        classifier.predicted_flag(F.col("fraud_prob")).alias("predicted_fraud_flag"),
+        clusters.nearest_distance().alias("anomaly_score"),
+    )
+    return with_risk_labels(scored).select(*NEW_SCORE_COLUMNS)
+
+
+def alerts(scored: DataFrame, high_cutoff: float = 4.0) -> DataFrame:
+    """Rows of :func:`score_new` for the review team: likely fraud, or a score above the cut-off."""
+    return scored.where((F.col("hybrid_risk_label") == LIKELY_FRAUD) | (F.col("anomaly_score") > high_cutoff))
+
+
 def hybrid_detection(
     features: DataFrame,
     predictions: DataFrame,

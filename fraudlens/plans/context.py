@@ -18,27 +18,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.models.classifier import FraudClassifier, fit_fraud_classifier
 from fraudlens.models.clusters import ClusterModel, fit_transaction_clusters
+from fraudlens.models.penalised import fit_penalised
 from fraudlens.operators.features import build_features
 from fraudlens.operators.hybrid import hybrid_from_models, hybrid_report, score_anomaly_distances
 from fraudlens.session import ensure_checkpoint_dir, use_utc
 from fraudlens.sources.store import TableStore, namespace_for_source
 
 CLASSIFIER_MODEL = "model_fraud_classifier"
+PENALISED_MODEL = "model_penalised_classifier"
 CLUSTER_MODEL = "model_anomaly_clusters"
 
 # Bumped whenever the code that builds a stored result changes its meaning.
-FORMAT = 3
+FORMAT = 4
 
 
 class RiskContext:
-    """Tables and models of one source folder, built from its feed table."""
+    """Tables and models of one source folder, built from its feed table.
 
-    def __init__(self, spark: SparkSession, source_dir: str, namespace: str | None = None):
+    With ``with_loaded``, the stored ``transactions`` that were loaded from export
+    files count as part of the feed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, namespace: str | None = None, with_loaded: bool = False
+    ):
         use_utc(spark)
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.store = TableStore(spark, namespace or namespace_for_source(self.source_dir))
+        self.with_loaded = with_loaded
         self._memo: dict = {}
 
     # -- sources ---------------------------------------------------------
@@ -49,7 +58,10 @@ class RiskContext:
         return self.spark.read.parquet(self.source_path(name))
 
     def feed(self) -> DataFrame:
-        return self.source("retail_transactions")
+        feed = self.source("retail_transactions")
+        if self.with_loaded:
+            feed = feed.unionByName(self.store.read("transactions"), allowMissingColumns=True)
+        return feed
 
     def _once(self, key, build):
         if key not in self._memo:
@@ -59,7 +71,8 @@ class RiskContext:
     # -- features ----------------------------------------------------------
     def features_key(self) -> dict:
         def key():
-            return {"format": FORMAT, "source": self.store.fingerprint(self.source_path("retail_transactions"))}
+            found = {"format": FORMAT, "source": self.store.fingerprint(self.source_path("retail_transactions"))}
+            return found | ({"loaded": self.store.current_path("transactions")} if self.with_loaded else {})
 
         return self._once("features_key", key)
 
@@ -94,6 +107,10 @@ class RiskContext:
     def classifier(self, refit: bool = False) -> FraudClassifier:
         return self._once("classifier", lambda: self._model(CLASSIFIER_MODEL, FraudClassifier, fit_fraud_classifier, refit))[0]
 
+    def penalised_classifier(self) -> FraudClassifier:
+        """The classifier whose fit holds weights back, so that it always has one optimum."""
+        return self._once("penalised", lambda: self._model(PENALISED_MODEL, FraudClassifier, fit_penalised, False))[0]
+
     def clusters(self, refit: bool = False) -> ClusterModel:
         return self._once("clusters", lambda: self._model(CLUSTER_MODEL, ClusterModel, fit_transaction_clusters, refit))[0]
 

@@ -13,11 +13,14 @@ is one, and fit and save it otherwise; the ``train_*`` jobs always refit.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import is_return
 from fraudlens.models import clusters as cl
+from fraudlens.models import review
 from fraudlens.models.classifier import fraud_probabilities, predict_fraud
 from fraudlens.models.evaluation import classifier_metrics, metrics_frame
 from fraudlens.operators import anomalies, arrivals, cleaning, defects, distributions, hybrid, reports, trends
@@ -89,6 +92,11 @@ def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return ctx.store.read("transactions_clean")
 
 
+def store_excess_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store: returns and confirmed fraud beside what the products it sells explain."""
+    return reports.store_excess_risk(clean_transactions(spark, source_dir))
+
+
 def monthly_return_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return rate and damaged share per product category and month."""
     return trends.monthly_return_trend(_ctx(spark, source_dir).feed())
@@ -185,6 +193,38 @@ def approx_fraud_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(auc, pos, neg)], "roc_auc double, positives bigint, negatives bigint")
 
 
+def backtest_fraud_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: how well a classifier fitted on all earlier months would have done."""
+    return review.backtest(_ctx(spark, source_dir).features())
+
+
+def explain_fraud_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale: its fraud probability and by how much each input raises or lowers it."""
+    ctx = _ctx(spark, source_dir)
+    return review.explain_scores(ctx.features(), ctx.penalised_classifier())
+
+
+def input_drift_report(spark: SparkSession, source_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
+    """Per month from ``since`` on and classifier input: its distance from the rows before."""
+    return review.input_drift(_ctx(spark, source_dir).features(), since)
+
+
+def score_new_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load new exports, score them with models of the feed alone, and write the alerts as CSV.
+
+    The scores are stored as ``export_scores``, the alerts lie in the namespace's
+    folder ``exports/alerts_csv``, and rejected lines in ``transactions_rejected``.
+    """
+    ctx = _ctx(spark, source_dir)
+    pipeline.load_transactions(ctx.store, ctx.source("transaction_csv_lines"))
+    new = ctx.store.read("transactions")
+    scored = hybrid.score_new(ctx.feed(), new, ctx.penalised_classifier(), ctx.clusters())
+    ctx.store.replace("export_scores", scored)
+    scored = ctx.store.read("export_scores")
+    write_csv(hybrid.alerts(scored), f"{ctx.store.location}/exports/alerts_csv", replace=True)
+    return scored
+
+
 def train_anomaly_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit and save the k-means anomaly model; one row per centroid."""
     ctx = _ctx(spark, source_dir)
@@ -222,11 +262,8 @@ def sigma_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sigma_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scored rows strictly above the mean + 3 sigma threshold."""
-    scored = _ctx(spark, source_dir).scored()
-    return distributions.above_sigma(scored, "anomaly_score").select(
-        "transaction_id", "product_id", "store_location", "centroid_id", "anomaly_score"
-    )
+    """Scored rows strictly above the mean + 3 sigma threshold, with all their columns."""
+    return distributions.above_sigma(_ctx(spark, source_dir).scored(), "anomaly_score")
 
 
 # -- hybrid table and its views ------------------------------------------------

@@ -4,8 +4,9 @@ Steps, in order (a failing step raises and stops the run):
 
 1. create the namespace; load the CSV exports into ``transactions`` only if
    that table is absent (rejected lines go to ``transactions_rejected``);
-2. build ``features`` over the store feed table and store it (the run keeps
-   its tables in its own namespace, apart from single jobs);
+2. build ``features`` over the loaded transactions and the store feed together
+   and store it (the run keeps its tables in its own namespace, apart from
+   single jobs);
 3. fit and save the fraud classifier; evaluate it;
 4. fit and save the k-means anomaly model; store ``kmeans_scored``;
 5. store ``hybrid_detection``;
@@ -23,13 +24,15 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.models.evaluation import classifier_metrics, metrics_frame
 from fraudlens.operators import defects, distributions, hybrid, reports
 from fraudlens.plans.context import RiskContext
-from fraudlens.sources.csv_lines import parse_transaction_lines, rejected_lines
+from fraudlens.schema import TRANSACTION_COLUMNS
+from fraudlens.sources.csv_lines import classify_lines, parse_transaction_lines, rejected_lines
 from fraudlens.sources.files import read_export_lines
 from fraudlens.sources.store import TableStore, namespace_for_source
 
@@ -48,6 +51,17 @@ REPORT_TABLES = [
 ]
 
 
+def _load(store: TableStore, lines: DataFrame, table: str, keep: list[str] | None = None) -> None:
+    """Write the rejected lines and then the rows of all others, with the columns to keep before them."""
+    split = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace(f"{table}_rejected", rejected_lines(split))
+        rows = parse_transaction_lines(split, keep_position=True)
+        store.replace(table, rows.select(*(keep or []), *TRANSACTION_COLUMNS))
+    finally:
+        split.unpersist()
+
+
 def load_transactions(store: TableStore, lines: DataFrame, table: str = "transactions") -> dict:
     """Load CSV export lines into ``table`` unless it already exists.
 
@@ -59,8 +73,7 @@ def load_transactions(store: TableStore, lines: DataFrame, table: str = "transac
     store.create_namespace()
     loaded = False
     if not store.exists(table):
-        store.replace(f"{table}_rejected", rejected_lines(lines))
-        store.replace(table, parse_transaction_lines(lines))
+        _load(store, lines, table)
         loaded = True
     t = store.read(table)
     info = {"table": table, "loaded": loaded, "rows": t.count(), "columns": len(t.columns)}
@@ -75,9 +88,7 @@ def load_export_files(store: TableStore, folder: str, table: str = "export_trans
     first, so a failure between the two leaves the table absent.
     """
     if not store.exists(table):
-        lines = read_export_lines(store.spark, folder)
-        store.replace(f"{table}_rejected", rejected_lines(lines))
-        store.replace(table, parse_transaction_lines(lines, keep_position=True).drop("line_id", "line_no"))
+        _load(store, read_export_lines(store.spark, folder), table, keep=["file_name"])
     return store.read(table)
 
 
@@ -106,7 +117,7 @@ def run_risk_analytics(
     ``after_step(name)`` is called after each step (progress reporting; a
     raising callback stops the run there, as any failing step does).
     """
-    ctx = RiskContext(spark, source_dir, namespace or run_namespace(source_dir))
+    ctx = RiskContext(spark, source_dir, namespace or run_namespace(source_dir), with_loaded=True)
     store = ctx.store
     done = after_step or (lambda name: None)
 

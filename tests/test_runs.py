@@ -33,4 +33,6 @@ def test_restart_matches_clean_run(spark):
     again = run_risk_analytics(spark, src, namespace=ns)
     assert not again.load["loaded"]
     assert again.tables == clean.tables
+    feed = spark.read.parquet(f"{src}/retail_transactions.parquet").count()
+    assert clean.tables["features"] == clean.tables["transactions"] + feed
     assert again.store_category_risk.count() == clean.store_category_risk.count()
