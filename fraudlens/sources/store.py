@@ -5,8 +5,9 @@ Each table lives under ``<root>/<namespace>/<name>/`` as numbered versions
 marks it with ``_SUCCESS`` only when the write job commits, and readers take
 the highest committed version.  So replacing a table never appends to it, and
 a write that fails part-way leaves the previous version visible and no partial
-table.  Older versions are left in place for the operator's retention policy;
-this module never deletes anything.
+table.  Older versions stay for readers that still use them, until
+:meth:`TableStore.expire` removes those that the same store object wrote; what
+earlier runs left is for the operator's retention policy.
 
 Only file listing goes through Hadoop's FileSystem API (the same one Spark
 uses), so the store works on any file system the cluster mounts.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,7 @@ class TableStore:
         self.spark = spark
         self.root = (root or storage_root(spark)).rstrip("/")
         self.namespace = namespace
+        self._written: dict[str, dict[str, float]] = {}  # by table: path and time of each version
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,8 +103,24 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.setdefault(name, {})[path] = time.monotonic()
         return path
 
+    def expire(self, name: str, unused_for: float) -> int:
+        """Remove versions of ``name`` replaced at least ``unused_for`` seconds ago; how many.
+
+        Queries that started on a version before it was replaced have that long to
+        finish.  Only versions written by this object count; the current one stays.
+        """
+        written = list(self._written.get(name, {}).items())
+        removed = 0
+        for (path, _), (_, replaced_at) in zip(written, written[1:]):
+            if time.monotonic() - replaced_at >= unused_for:
+                self._fs.delete(self._Path(path), True)
+                del self._written[name][path]
+                removed += 1
+        return removed
+
     # -- provenance --------------------------------------------------------
     def fingerprint(self, path: str) -> str:
         """A digest of the files under ``path``: names, sizes and modification times.

@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.schema import DAMAGED
 from fraudlens.sources.store import TableStore
 
+#: Seconds for which a reader can go on with a version after its replacement.
+VERSIONS_KEPT = 3600
+
 
 def defect_counts_stream(transactions: DataFrame) -> DataFrame:
     """The streaming aggregation behind the daily defect series."""
@@ -42,6 +45,7 @@ def start_defect_counts(
             "total_txns",
         )
         store.replace(table, out)
+        store.expire(table, unused_for=VERSIONS_KEPT)
 
     writer = (
         defect_counts_stream(transactions)

@@ -9,9 +9,11 @@ from collections import Counter
 import pytest
 
 from fraudlens.plans.pipeline import load_transactions
-from fraudlens.sources.csv_lines import parse_transaction_lines, rejected_lines
+from fraudlens.schema import TRANSACTION_COLUMNS
+from fraudlens.sources.csv_lines import csv_reject_report, parse_transaction_lines, rejected_lines
 from fraudlens.sources.files import read_csv, read_export_lines, read_transactions_csv, write_csv
 from fraudlens.sources.store import TableStore
+from fraudlens.streaming.csv_files import loaded_rows, start_csv_load
 
 from .conftest import data_dir
 
@@ -114,3 +116,48 @@ def test_store_versions_and_load_once(spark, scratch):
     # An uncommitted version (no _SUCCESS) is invisible.
     os.makedirs(os.path.join(store.table_dir("t").replace("file:", ""), "v999999999999-dead"), exist_ok=True)
     assert store.read("t").count() == 2
+
+
+def test_a_stream_loads_files_of_many_blocks_once(spark, scratch):
+    base = os.path.join(scratch, f"landing-{uuid.uuid4().hex[:6]}")
+    os.makedirs(f"{base}/in/late")
+    row = "T{},2024-01-02,{},Mug,Home,Pier,1.5,No Return,0"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # so that a task reads a part of a file
+    try:
+        for name, first, count in (("a.csv", 0, 900), ("late/b c+d.csv", 900, 1), ("late/e.csv", 901, 400)):
+            with open(f"{base}/in/{name}", "w", encoding="utf-8") as file:
+                file.write("\n".join(["any header", *(row.format(n, n) for n in range(first, first + count)), "cut,short"]))
+            # Started anew for each file, as after a stop.
+            query = start_csv_load(spark, f"{base}/in", f"{base}/rows", f"{base}/rejected", f"{base}/checkpoint")
+            query.processAllAvailable()
+            query.stop()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(x.product_id for x in loaded_rows(spark, f"{base}/rows").collect()) == list(range(1301))
+    rejected = loaded_rows(spark, f"{base}/rejected").collect()
+    assert sorted(x.line_no for x in rejected) == [3, 402, 902] and {x.line for x in rejected} == {"cut,short"}
+
+
+def test_empty_fields_are_null_with_and_without_quotes(spark, scratch):
+    folder = os.path.join(scratch, f"empty-{uuid.uuid4().hex[:6]}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as file:
+        file.write(",".join(TRANSACTION_COLUMNS) + '\n"","",1,"",,Pier,"","",0\n')
+    lines = read_export_lines(spark, folder)
+    expected = (None, None, 1, None, None, "Pier", None, None, 0)
+    assert [tuple(x) for x in parse_transaction_lines(lines).collect()] == [expected]
+    assert [tuple(x) for x in read_transactions_csv(spark, folder).collect()] == [expected]
+    assert csv_reject_report(lines).first()["bad_values"] == 0
+
+
+def test_replaced_versions_expire_but_not_while_they_are_read(spark, scratch):
+    store = TableStore(spark, f"expiry_{uuid.uuid4().hex[:6]}", root=scratch)
+    store.replace("t", spark.range(1))
+    reader = store.read("t")
+    store.replace("t", spark.range(2))
+    assert store.expire("t", unused_for=3600) == 0 and reader.count() == 1
+    store.replace("t", spark.range(3))
+    other = TableStore(spark, store.namespace, root=scratch)  # removes nothing that it didn't write
+    assert other.expire("t", unused_for=0) == 0 and reader.count() == 1
+    assert store.expire("t", unused_for=0) == 2 and store.read("t").count() == 3
+    assert len(store._versions("t")) == 1 and store.expire("t", unused_for=0) == 0
