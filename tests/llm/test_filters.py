@@ -261,9 +261,54 @@ def test_license_notices_in_other_words(spark):
     lines = {
         "Available under CC-BY-SA 4.0": "CC-BY-SA",
         "Distributed under the BSD 3-Clause terms": "BSD",
-        "Released under GPLv3": "unknown",
+        "Released under GPLv3": "GPL-3.0",
+        "GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "GNU General Public License, version 2": "GPL-2.0",
+        "GNU Affero General Public License version 3": "AGPL-3.0",
+        "CC BY-ND 4.0": "CC-BY-ND",
+        "CC BY-NC-SA 4.0": "CC-BY-NC-SA",
+        "This file is not released under the MIT License": "unknown",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "Redistribution of this license without permission is a crime": "unknown",
     }
     others = ["Released under the title Blue Moon", "Held by the clerk under section 4.0"]
     documents = spark.createDataFrame(list(enumerate([*lines, *others])), "doc_id long, text string")
     found = licenses.license_statements(documents, licenses.train(spark)).collect()
     assert {x.text: x.family for x in found} == lines
+
+
+#: The notices that source files carry, wrapped as they are there.
+HEADERS = {
+    "MIT": """MIT License
+
+Copyright (c) 2024 The authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+    "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL-3.0": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+}
+
+
+def test_wrapped_license_headers(spark):
+    before, after = "Some prose\nof short lines\n", "\nand more of it\nto the end"
+    texts = {family: before + header + after for family, header in HEADERS.items()}
+    rows = [(n, text) for n, text in enumerate(texts.values())]
+    documents = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    found = licenses.license_statements(documents, licenses.train(spark)).collect()
+    for n, family in enumerate(texts):
+        assert {x.family for x in found if x.doc_id == n} - {"unknown"} == {family}, found
