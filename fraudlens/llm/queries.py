@@ -121,8 +121,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return pack_documents(spark, table(spark, source_dir, "documents"))
 
 
-def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies, with a checksum of its ids."""
+def pack_documents(spark: SparkSession, documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document lies, with a checksum of its ids or also with the ids."""
     ids = tokenizing.token_ids(spark, tokenizing.vocabulary_file(BYTE_TOKENIZER))
     pieces = packing.pieces(documents, PACKED_END_ID, ids=ids)
     return packing.pack(
@@ -133,6 +133,7 @@ def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
                 "start",
                 "length",
                 F.crc32("ids").alias("ids_crc32"),
+                *(["ids"] if with_ids else []),
                 F.spark_partition_id().alias("segment"),
             )
         )

@@ -32,6 +32,8 @@ HASH_SEED = 42
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 64, 16, np.uint64, endpoint=False)
 #: Shingles whose bits are counted at once.
 COUNTED_SHINGLES = 1 << 18
+#: Fingerprints of a block that are compared at once; larger blocks are divided.
+GATHERED = 2_048
 
 
 def fingerprint(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -94,6 +96,30 @@ def gather(fingerprints: np.ndarray, distances: np.ndarray, most_bits: int) -> n
     return first
 
 
+def divided(fingerprints: np.ndarray, most_bits: int) -> Iterator[np.ndarray]:
+    """Places of fingerprints in groups of up to ``GATHERED``; linked ones share at least one.
+
+    If the bits in which a group differs are dealt to one more part than linked
+    fingerprints may differ in, these agree in a whole part.
+    """
+    waiting = [np.arange(len(fingerprints))]
+    while waiting:
+        at = waiting.pop()
+        if len(at) <= GATHERED:
+            yield at
+            continue
+        differ = int(np.bitwise_or.reduce(fingerprints[at] ^ fingerprints[at[0]]))
+        bits = [1 << bit for bit in range(64) if differ >> bit & 1]
+        if len(bits) <= most_bits:
+            yield at
+            continue
+        for part in range(most_bits + 1):
+            keys = fingerprints[at] & np.uint64(sum(bits[part :: most_bits + 1]))
+            order = np.argsort(keys, kind="stable")
+            cuts = np.flatnonzero(np.diff(keys[order])) + 1
+            waiting += [x for x in np.split(at[order], cuts) if len(x) > 1]
+
+
 def _blocks(most_bits: int) -> Column:
     """For every choice of two parts of the fingerprint, its number and their bits."""
     cuts = np.linspace(0, 64, most_bits + 3).astype(int).tolist()
@@ -114,11 +140,12 @@ def _block_links(rows: pa.Table, most_bits: int) -> pa.RecordBatch:
     starts = np.concatenate(([0], starts, [len(rows)]))
     a, b = [first[:0]], [first[:0]]
     for n in np.flatnonzero(np.diff(starts) > 1):
-        block = slice(starts[n], starts[n + 1])
-        to = gather(prints[block], distances[block], most_bits)
-        linked = np.flatnonzero(to != np.arange(len(to)))
-        a.append(first[block][linked])
-        b.append(first[block][to[linked]])
+        for block in divided(prints[starts[n] : starts[n + 1]], most_bits):
+            block = block + starts[n]
+            to = gather(prints[block], distances[block], most_bits)
+            linked = np.flatnonzero(to != np.arange(len(to)))
+            a.append(first[block[linked]])
+            b.append(first[block[to[linked]]])
     return pa.RecordBatch.from_arrays([np.concatenate(a), np.concatenate(b)], ["a", "b"])
 
 

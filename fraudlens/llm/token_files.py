@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import saved
@@ -87,6 +87,12 @@ class EliasFano:
         return (ones - numbers) << width | low
 
 
+def _address(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system named, which Spark's settings decide if the path doesn't."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+
+
 def write_token_files(
     documents: DataFrame, ids: Column, end_id: int, folder: str, id_bytes: int = 2
 ) -> DataFrame:
@@ -98,6 +104,7 @@ def write_token_files(
     in all files before.  A file counts only if it is listed, so those of tasks
     that were lost or repeated do no harm.
     """
+    folder = _address(documents.sparkSession, folder)
     files = saved(
         documents.select("doc_id", "text")
         .repartitionByRange("doc_id")
@@ -150,7 +157,7 @@ def _write(
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``start`` and packed 32-bit ``ids`` of each document in listed files."""
-
+    folder = _address(files.sparkSession, folder)
     files = saved(files)
     return files.repartition(max(1, files.count())).mapInArrow(
         lambda batches: _read(batches, folder), "doc_id long, start long, ids binary"

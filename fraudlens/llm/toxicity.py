@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.columns import per_value, whole
 from fraudlens.llm.components import saved
+from fraudlens.llm.sampling import sampled_keys
 
 #: Labelled documents of each class that a model learns from, at most.
 LEARNED_DOCUMENTS = 6_000
@@ -154,10 +155,9 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     have in all labels.  Without toxic labels every score is near 0.
     """
     chosen = [
-        labels.where(F.col("toxic") == toxic)
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(LEARNED_DOCUMENTS)
+        sampled_keys(labels.where(F.col("toxic") == toxic), "doc_id", LEARNED_DOCUMENTS).withColumn(
+            "toxic", F.lit(toxic)
+        )
         for toxic in (0, 1)
     ]
     words = per_value(lambda text: _WORD.findall(text.lower()), "array<string>")

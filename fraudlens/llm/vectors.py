@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components, saved
+from fraudlens.llm.sampling import sampled_keys
 
 LEAST_COSINE = 0.9
 TARGET_RECALL = 0.99
@@ -118,7 +120,7 @@ class Grid:
 
 def fit_grid(vectors: DataFrame, size: int, width: int) -> Grid:
     """Codebooks from up to ``FITTED_VECTORS`` vectors, chosen by hash."""
-    sample = vectors.orderBy(F.xxhash64("unit")).select("unit").limit(FITTED_VECTORS).collect()
+    sample = sampled_keys(vectors, "unit", FITTED_VECTORS).collect()
     rows = np.frombuffer(b"".join(bytes(x.unit) for x in sample), "<f8").reshape(-1, width)
     codes = max(1, min(MOST_CODES, len(rows), math.isqrt(size // VECTORS_PER_CELL)))
     return Grid(*(fit_codes(x, codes) for x in (rows[:, : width // 2], rows[:, width // 2 :])))
@@ -133,7 +135,7 @@ def cells_for_recall(
     counts the same however many it has, and for partners made at the least
     cosine, so that links are found as surely where they are rare.
     """
-    chosen = vectors.orderBy(F.xxhash64("unit", F.lit(1))).select("unit").limit(MEASURED_VECTORS)
+    chosen = sampled_keys(vectors, "unit", MEASURED_VECTORS, draw=1)
     sample = np.frombuffer(b"".join(bytes(x.unit) for x in chosen.collect()), "<f8").reshape(-1, width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,26 +265,38 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every vector.
 
-    Vectors link if their cosine is ``least`` or more.  Equal ones are searched
-    for once.  Vectors without a direction (see ``unit``), or with another
-    number of components than most, link with nothing; nor do rows without an id.
+    Vectors link if they have the same number of components and a cosine of
+    ``least`` or more.  Equal ones are searched for once.  Vectors without a
+    direction (see ``unit``) link with nothing; nor do rows without an id.  Rows
+    that share an id count as one place: what one of them links to belongs to all.
     """
     rows = saved(vectors.select("vec_id", unit().alias("unit")))
-    widths = rows.where("unit is not null").groupBy(F.octet_length("unit").alias("w")).count()
-    usual = widths.orderBy(F.desc("count"), "w").first()
-    if usual is None:
-        return rows.select(
-            "vec_id",
-            F.lit(0).cast("long").alias("n_links"),
-            F.col("vec_id").alias("component_id"),
-            F.lit(True).alias("kept"),
-        )
-    width = usual[0] // 8
-    known = rows.where((F.octet_length("unit") == usual[0]) & F.col("vec_id").isNotNull())
+    known = rows.where(F.col("unit").isNotNull() & F.col("vec_id").isNotNull())
     distinct = saved(
         known.groupBy("unit").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     )
-    grid = fit_grid(distinct, distinct.count(), width)
+    # One row for each number of components, most often a single one.
+    widths = distinct.groupBy(F.octet_length("unit")).count().collect()
+    result = [
+        _groups(distinct.where(F.octet_length("unit") == size), count, size // 8, least, recall)
+        for size, count in sorted(widths)
+    ]
+    nothing = distinct.limit(0).select(
+        "unit", F.lit(0).cast("long").alias("n_links"), F.col("first").alias("component_id")
+    )
+    named = F.when(F.col("vec_id").isNotNull(), F.col("unit"))
+    found = rows.withColumn("unit", named).join(reduce(DataFrame.unionAll, result, nothing), "unit", "left")
+    return found.select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"),
+    )
+
+
+def _groups(distinct: DataFrame, count: int, width: int, least: float, recall: float) -> DataFrame:
+    """``unit``, ``n_links`` and ``component_id`` of different vectors of one width."""
+    grid = fit_grid(distinct, count, width)
     cells = cells_for_recall(distinct, grid, width, least, recall)
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,7 +316,7 @@ def near_duplicate_vectors(
     )
     groups = connected_components(found.select(F.col("first").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
-    result = saved(
+    return saved(
         distinct.join(links, "first", "left")
         .join(groups, F.col("first") == F.col("node"), "left")
         .select(
@@ -311,10 +325,3 @@ def near_duplicate_vectors(
             F.coalesce("component", "first").alias("component_id"),
         )
     )
-    named = F.when(F.col("vec_id").isNotNull(), F.col("unit"))
-    return rows.withColumn("unit", named).join(result, "unit", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"),
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -312,3 +313,36 @@ def test_wrapped_license_headers(spark):
     found = licenses.license_statements(documents, licenses.train(spark)).collect()
     for n, family in enumerate(texts):
         assert {x.family for x in found if x.doc_id == n} - {"unknown"} == {family}, found
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.01]), (3, [1.0, 2.0, 3.0, 0.0]), (4, [5.0]), (5, [2.0]), (6, [-5.0])]
+    rows += [(10 + n, [float(n == k) for k in range(8)]) for n in range(8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in vectors.near_duplicate_vectors(table).collect()}
+    linked = {1: (1, 1), 2: (1, 1), 4: (1, 4), 5: (1, 4)}
+    assert found == {x: linked.get(x, (0, x)) for x, _ in rows}
+
+
+def test_large_blocks_keep_all_links(monkeypatch):
+    draw = np.random.default_rng(12)
+    prints = draw.integers(0, 1 << 24, 1500, np.uint64)  # a block: the other bits are equal
+    near = prints[:300] ^ (np.uint64(1) << draw.integers(0, 24, 300, np.uint64))
+    prints = np.unique(np.concatenate([prints, near, near ^ np.uint64(3)]))
+    monkeypatch.setattr(simhash, "GATHERED", 40)
+    apart = np.bitwise_count(prints[:, None] ^ prints) <= 3
+    together = np.zeros_like(apart)
+    for group in simhash.divided(prints, 3):
+        together[np.ix_(group, group)] = True
+    assert (together | ~apart).all() and together.mean() < 0.5
+
+
+def test_many_unlinked_fingerprints_in_one_block_take_seconds(spark):
+    draw = np.random.default_rng(13)
+    prints = np.unique(draw.integers(0, 1 << 38, 100_000))
+    rows = [(int(x), n) for n, x in enumerate(prints)]
+    frame = spark.createDataFrame(rows, "fingerprint long, first long")
+    began = time.monotonic()
+    links = simhash.fingerprint_links(frame.withColumn("distances", simhash.pivot_distances()), 3)
+    assert links.count() < len(prints)
+    assert time.monotonic() - began < 60
