@@ -1,8 +1,8 @@
 """The corpus run: from raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns what it kept, with the
-columns of ``documents``; the last one returns where each piece of each document
-lies.  Every stage's result is written as Parquet and read again for the next.
+columns of ``documents``; the last one returns the packed sequences, piece by piece.
+Every stage's result is written as Parquet and read again for the next.
 """
 
 from __future__ import annotations
@@ -32,14 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One row of each group, that with the smallest id, whichever ids repeat or are missing."""
     path = f"{storage_root(spark)}/corpus/{uuid.uuid4().hex}/numbered"
     # Stored, so that a row has the same number whenever it is read.
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     groups = groups.select(F.col("doc_id").alias("row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id")
-    kept = first.agg(F.min_by("row", order).alias("row"))
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    doc_id = F.col("doc.doc_id")
+    first = rows.select("row", F.struct(doc_id.isNull(), doc_id, "row").alias("order"))
+    kept = first.join(groups, "row").groupBy("component_id").agg(F.min_by("row", "order").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequence and offset of each piece of each document."""
-    return queries.pack_documents(spark, docs)
+    """The token ids of each piece of each document, in the order of the sequences they fill.
+
+    The rows of a sequence follow each other, so their ``ids`` joined together are
+    the sequence to train on.
+    """
+    packed = queries.pack_documents(spark, docs, with_ids=True)
+    return packed.repartitionByRange("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [
