@@ -24,28 +24,34 @@ from fraudlens.llm.components import saved
 CAPACITY = 1024
 
 
-def cut(ids: bytes, end_id: int, capacity: int = CAPACITY) -> list[dict]:
+def cut(ids: bytes, end_id: int, capacity: int = CAPACITY, id_bytes: int = 4) -> list[dict]:
     """A document's pieces: packed ids with the end id, the odd remainder first."""
     ids += end_id.to_bytes(4, "little")
     size = len(ids) // 4
+    if id_bytes != 4:
+        wide = np.frombuffer(ids, "<u4")
+        if int(wide.max()) >= 1 << 8 * id_bytes:
+            raise ValueError(f"an id needs more than {id_bytes} bytes")
+        ids = wide.astype(f"<u{id_bytes}").tobytes()
     ends = range(size % capacity or capacity, size + 1, capacity)
     starts = [0, *ends[:-1]]
     return [
-        {"piece": n, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]}
+        {"piece": n, "start": a, "length": b - a, "ids": ids[id_bytes * a : id_bytes * b]}
         for n, (a, b) in enumerate(zip(starts, ends))
     ]
 
 
 def pieces(
-    documents: DataFrame, end_id: int, capacity: int = CAPACITY, ids: str | Column = "ids"
+    documents: DataFrame, end_id: int, capacity: int = CAPACITY, ids: str | Column = "ids", id_bytes: int = 4
 ) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of each document's packed ``ids``.
 
+    The given ids have 32 bits each, those of the pieces ``id_bytes`` bytes.
     Given as a tokenizing expression, the ids are made and cut by the same
     Python worker, instead of by two that each hold a batch.
     """
     kind = "array<struct<piece:int,start:long,length:long,ids:binary>>"
-    cutter = per_value(lambda ids: cut(ids or b"", end_id, capacity), kind)
+    cutter = per_value(lambda ids: cut(ids or b"", end_id, capacity, id_bytes), kind)
     return documents.select("doc_id", F.inline(cutter(ids)))
 
 

@@ -122,22 +122,15 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Where each piece of each document lies, with a checksum of its ids or also with the ids."""
+    """Where each piece of each document lies, with a checksum of its ids or with the ids themselves.
+
+    The ids then have 16 bits each, which the vocabulary fits into.
+    """
     ids = tokenizing.token_ids(spark, tokenizing.vocabulary_file(BYTE_TOKENIZER))
-    pieces = packing.pieces(documents, PACKED_END_ID, ids=ids)
-    return packing.pack(
-        saved(
-            pieces.select(
-                "doc_id",
-                "piece",
-                "start",
-                "length",
-                F.crc32("ids").alias("ids_crc32"),
-                *(["ids"] if with_ids else []),
-                F.spark_partition_id().alias("segment"),
-            )
-        )
-    )
+    pieces = packing.pieces(documents, PACKED_END_ID, ids=ids, id_bytes=2 if with_ids else 4)
+    content = F.col("ids") if with_ids else F.crc32("ids").alias("ids_crc32")
+    segment = F.spark_partition_id().alias("segment")
+    return packing.pack(saved(pieces.select("doc_id", "piece", "start", "length", content, segment)))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -38,7 +37,7 @@ def test_the_run_ends_with_packed_ids_of_clean_documents(spark):
     texts = {x.doc_id: x for x in documents.select(*columns).collect()}
     pieces, sequences = defaultdict(dict), defaultdict(dict)
     for row in packed:
-        assert len(row.ids) == 4 * row.length and zlib.crc32(row.ids) == row.ids_crc32
+        assert len(row.ids) == 2 * row.length
         pieces[row.doc_id][row.piece] = bytes(row.ids)
         sequences[row.sequence_id][row.offset] = row.length
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
@@ -47,7 +46,7 @@ def test_the_run_ends_with_packed_ids_of_clean_documents(spark):
     for doc_id, found in pieces.items():
         assert texts[doc_id].good
         ids = tokenizer.encode(texts[doc_id].clean, add_special_tokens=False).ids + [2]
-        assert b"".join(x for _, x in sorted(found.items())) == np.array(ids, "<u4").tobytes()
+        assert b"".join(x for _, x in sorted(found.items())) == np.array(ids, "<u2").tobytes()
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places.items()):
