@@ -52,8 +52,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each piece of each document, in the order of the sequences they fill.
 
-    The rows of a sequence follow each other, so their ``ids`` joined together are
-    the sequence to train on.
+    The rows of a sequence follow each other, so their ``ids`` (16 bits each) joined
+    together are the sequence to train on.
     """
     packed = queries.pack_documents(spark, docs, with_ids=True)
     return packed.repartitionByRange("sequence_id").sortWithinPartitions("sequence_id", "offset")
