@@ -190,6 +190,47 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
         commit(4, *change)
 
 
+def test_token_totals_equal_a_direct_count_after_any_changes(spark, tmp_path):
+    # Changes made up for the test: repeated deletions, moves between groups, null counts.
+    counts = TokenCounts(TableStore(spark, "counts", str(tmp_path)))
+    assert counts.totals().count() == 0
+    schema = "doc_id long, source string, lang string, n long, deleted boolean"
+    draw, present = random.Random(4), {}
+    for batch in range(1, 7):
+        ids = draw.sample(range(40), draw.choice([0, 3, 25]))
+        rows = [
+            (n, draw.choice(["a", "b", None]), draw.choice(["en", None]), draw.choice([None, 0, 5, 70]), draw.random() < 0.3)
+            for n in ids
+        ]
+        tokenizer = draw.choice(["v1", "v2"])
+        assert counts.commit(batch, spark.createDataFrame(rows, schema), F.col("n"), tokenizer)
+        for n, source, lang, size, deleted in rows:
+            present.pop((n, tokenizer), None)
+            if not deleted:
+                present[n, tokenizer] = (source, lang, tokenizer), size or 0
+        expected = defaultdict(lambda: (0, 0))
+        for group, size in present.values():
+            expected[group] = expected[group][0] + 1, expected[group][1] + size
+        assert {tuple(x)[:3]: tuple(x)[3:] for x in counts.totals().collect()} == expected
+
+
+def test_a_batch_that_fails_half_way_can_be_committed_again(spark, tmp_path, monkeypatch):
+    counts = TokenCounts(TableStore(spark, "counts", str(tmp_path)))
+    schema = "doc_id long, source string, lang string, n long, deleted boolean"
+    rows = spark.createDataFrame([(1, "a", "en", 5, False)], schema)
+
+    def fail(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(counts.store, "save_json", fail)
+        with pytest.raises(OSError):
+            counts.commit(1, rows, F.col("n"), "v1")
+    assert counts.totals().count() == 0
+    assert counts.commit(1, rows, F.col("n"), "v1")
+    assert [tuple(x) for x in counts.totals().collect()] == [("a", "en", "v1", 1, 5)]
+
+
 def test_checksum_is_the_common_one(spark):
     value = spark.range(1).select(F.crc32(F.lit(packed([1, 2])))).first()[0]
     assert value == zlib.crc32(packed([1, 2]))
