@@ -177,3 +177,9 @@ def token_ids(spark: SparkSession, path: str, column: str = "text") -> Column:
     """
     vocabulary = SharedFile(spark, path)
     return per_value(lambda text: text_encoder(vocabulary).encode(text), "binary")(whole(column))
+
+
+def token_count(spark: SparkSession, path: str, column: str = "text") -> Column:
+    """How many ids :func:`token_ids` gives; only the number leaves the Python worker."""
+    vocabulary = SharedFile(spark, path)
+    return per_value(lambda text: len(text_encoder(vocabulary).encode(text)) // 4, "long")(whole(column))

@@ -50,9 +50,12 @@ def plain(name, text):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_library(spark, documents, name):
-    ids = tokenizing.token_ids(spark, tokenizing.vocabulary_file(name))
-    rows = documents.select("doc_id", ids.alias("found")).orderBy("doc_id").collect()
-    assert [bytes(row.found) for row in rows] == [packed(x) for x in plain(name, texts())]
+    path = tokenizing.vocabulary_file(name)
+    ids, n = tokenizing.token_ids(spark, path), tokenizing.token_count(spark, path)
+    rows = documents.select("doc_id", ids.alias("found"), n.alias("n")).orderBy("doc_id").collect()
+    expected = plain(name, texts())
+    assert [bytes(row.found) for row in rows] == [packed(x) for x in expected]
+    assert [row.n for row in rows] == [len(x) for x in expected]
 
 
 def test_byte_bpe_equals_plain_merging_and_decodes(spark, documents):
