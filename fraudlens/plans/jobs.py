@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import is_return
 from fraudlens.models import clusters as cl
-from fraudlens.models import review
+from fraudlens.models import cluster_counts, review
 from fraudlens.models.classifier import fraud_probabilities, predict_fraud
 from fraudlens.models.evaluation import classifier_metrics, metrics_frame
 from fraudlens.operators import anomalies, arrivals, cleaning, defects, distributions, hybrid, reports, trends
@@ -231,6 +231,11 @@ def train_anomaly_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return cl.cluster_summary(ctx.clusters(refit=True), spark)
 
 
+def compare_cluster_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cluster count from 2 to 10: centres, sizes and how well they fit."""
+    return cluster_counts.compare_cluster_counts(_ctx(spark, source_dir).features())
+
+
 def score_anomaly_distances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distances to every centre and the anomaly score, stored as ``kmeans_scored``."""
     return _ctx(spark, source_dir).build_scored()
