@@ -189,8 +189,8 @@ def _assign(df: DataFrame, model: ClusterModel) -> DataFrame:
     return with_d.withColumn("_dist", dmin).select(cid.alias("_cid"), "_dist", *keep)
 
 
-def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, tuple[int, list[float], float, float]]:
-    """Per cluster: size, mean vector, sums of squared and of plain distances, in one pass.
+def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, tuple[int, list[float], float]]:
+    """Per cluster: size, mean vector and sum of squared distances, in one pass.
 
     Grouped by cluster and categorical level, so the aggregate carries only
     the numeric sums; the indicator means are the level counts over the
@@ -205,24 +205,22 @@ def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, tuple[int, l
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.col("_dist") ** 2).alias("ss"),
-            F.sum("_dist").alias("s"),
             *[F.sum(f"_kz{i}").alias(f"s{i}") for i in range(d)],
         )
         .collect()
     )
     out: dict[int, list] = {}
     for r in rows:
-        acc = out.setdefault(r["_cid"], [0, [0.0] * d, 0.0, [0] * len(model.levels), 0.0])
+        acc = out.setdefault(r["_cid"], [0, [0.0] * d, 0.0, [0] * len(model.levels)])
         acc[0] += r["n"]
         acc[2] += r["ss"]
-        acc[4] += r["s"]
         for i in range(d):
             acc[1][i] += r[f"s{i}"]
         if has_level and r["_klvl"] is not None and r["_klvl"] >= 0:
             acc[3][r["_klvl"]] += r["n"]
     return {
-        cid: (n, [s / n for s in sums] + [c / n for c in counts], ss, distance)
-        for cid, (n, sums, ss, counts, distance) in out.items()
+        cid: (n, [s / n for s in sums] + [c / n for c in counts], ss)
+        for cid, (n, sums, ss, counts) in out.items()
     }
 
 
@@ -247,12 +245,12 @@ def fit_cluster_model(
         base.unpersist()
 
 
-def _close(a: list[list[float]], b: list[list[float]], tolerance: float) -> bool:
-    return all(abs(x - y) <= tolerance * (1.0 + abs(x)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
+def _close(a: list[list[float]], b: list[list[float]]) -> bool:
+    return all(abs(x - y) <= 1e-10 * (1.0 + abs(x)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
 
 
 def without_centers(base: DataFrame, numeric: list[str], categorical: str | None) -> ClusterModel:
-    """A model that knows how to build the vectors of ``base``, but has no centres yet."""
+    """A model that can build the vectors of ``base``, but has no centres yet."""
     stats = column_stats(
         base,
         {c: model_input(c) for c in numeric},
@@ -269,42 +267,29 @@ def without_centers(base: DataFrame, numeric: list[str], categorical: str | None
     )
 
 
-def _first_centers(base: DataFrame, model: ClusterModel, k: int, seed: int, max_iter: int) -> int:
-    """Set the centres that MLlib finds; returns its number of steps."""
+def _fit(base, numeric, categorical, k, seed, max_iter) -> ClusterModel:
+    model = without_centers(base, numeric, categorical)
     vec = model.vector()
     design = base.select(*[v.alias(f"_v{i}") for i, v in enumerate(vec)])
     assembled = VectorAssembler(inputCols=[f"_v{i}" for i in range(len(vec))], outputCol="_features").transform(design)
     km = KMeans(featuresCol="_features", k=k, seed=seed, maxIter=max_iter, tol=1e-9, initMode="k-means||")
     fitted = km.fit(assembled)
     model.centers = sorted([list(map(float, c)) for c in fitted.clusterCenters()])
-    return int(fitted.summary.numIter)
-
-
-def settle(base: DataFrame, model: ClusterModel, tolerance: float = 1e-10) -> tuple[dict, int]:
-    """Lloyd steps as aggregations until the centres no longer move.
-
-    Returns the sums of :func:`_cluster_means` for the final centres, and the steps.
-    """
+    # Lloyd steps as aggregations until the centres no longer move.
     steps = 0
     while True:
         final = _cluster_means(base, model)
         centers = [list(final[j + 1][1]) if (j + 1) in final else model.centers[j] for j in range(model.k)]
-        if _close(centers, model.centers, tolerance):
-            return final, steps
+        if _close(centers, model.centers):
+            break
         model.centers = centers
         steps += 1
-
-
-def _fit(base, numeric, categorical, k, seed, max_iter) -> ClusterModel:
-    model = without_centers(base, numeric, categorical)
-    iterations = _first_centers(base, model, k, seed, max_iter)
-    final, steps = settle(base, model)
     model.sizes = [int(final[j + 1][0]) if (j + 1) in final else 0 for j in range(model.k)]
     model.radii = [
         float((final[j + 1][2] / final[j + 1][0]) ** 0.5) if (j + 1) in final and final[j + 1][0] else 0.0
         for j in range(model.k)
     ]
-    model.info = {"mllib_iterations": iterations, "refine_steps": steps}
+    model.info = {"mllib_iterations": int(fitted.summary.numIter), "refine_steps": steps}
     return model
 
 
