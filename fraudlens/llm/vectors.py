@@ -1,263 +1,252 @@
-"""Near-duplicate vectors through an inverted multi-index.
+"""Near-duplicate vectors, compared where they share one of their nearest centres.
 
-Unit vectors are cut into halves, each with a codebook of its own; a pair of
-nearest codes is a cell of the product grid, and the index lists each cell's
-vectors.  A vector's search visits cells by rising distance, the sum over both
-halves, until it has seen the share of near neighbours that is asked for.  How
-many cells that takes is measured by comparing some vectors with all others.
+K-means centres divide the directions.  Each vector goes to its few nearest centres,
+and vectors that meet at one are all compared with each other.  Two near vectors
+miss each other only if none of these centres is the same.  How many centres it takes
+until near neighbours meet is measured by comparing some vectors with all others.
 Only cosines computed in double precision decide about a link.
+
+Vectors travel as they are stored, once to each of their centres; everything else
+that is shuffled is a few numbers for each vector.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from fraudlens.llm.components import connected_components, saved
 from fraudlens.llm.sampling import sampled_keys
 
 LEAST_COSINE = 0.9
 TARGET_RECALL = 0.99
-#: Vectors that codebooks are fitted on, and vectors whose neighbours are all looked up.
+#: Vectors that centres are fitted on, and vectors whose neighbours are all looked up.
 FITTED_VECTORS = 20_000
 MEASURED_VECTORS = 1_000
-#: Codes of a half: enough for a few vectors a cell, at most so many.
-VECTORS_PER_CELL = 8
-MOST_CODES = 1_024
-#: Vectors of a cell that one task compares at once; larger cells are split.
-CELL_PART = 512
+#: Vectors for each centre, and the most centres.
+VECTORS_PER_CENTRE = 512
+MOST_CENTRES = 2_048
+#: Vectors of a centre that are compared in one task; those of larger ones are split.
+CENTRE_PART = 16_384
+#: Cosines that are held at once.
+BLOCK = 1 << 22
 
 
-def unit(column: str = "embedding") -> Column:
-    """The vector scaled to length one, as packed doubles.
+def packed(column: str, kind: str) -> Column:
+    """The vector's components as packed numbers of the NumPy type ``kind``.
 
     NULL for vectors that are NULL, empty or zero, or hold NULL, NaN or infinity.
     """
 
-    def scale(values: pa.Array) -> pa.Array:
-        found = []
-        for value in values.to_pylist():
-            row = np.array(value or [], np.float64)  # NULL components become NaN
-            most = np.abs(row).max(initial=0)
-            if most > 0 and math.isfinite(most):
-                row = row / most
-                found.append((row / np.sqrt(row @ row)).astype("<f8").tobytes())
-            else:
-                found.append(None)
-        return pa.array(found, pa.binary())
+    def pack(values: pa.Array) -> pa.Array:
+        flat = values.flatten().to_numpy(zero_copy_only=False)  # NULL components become NaN
+        flat = flat.astype(kind) + np.zeros(1, kind)  # no negative zeros
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(values), 0).to_numpy())
+        rows = np.split(flat, ends[:-1])
+        return pa.array([x.tobytes() if x.any() and np.isfinite(x).all() else None for x in rows], pa.binary())
+
+    return F.arrow_udf(pack, "binary").asNondeterministic()(column)
+
+
+@dataclass(frozen=True)
+class Shape:
+    """How vectors are packed: the type of their components and how many there are."""
 
-    return F.arrow_udf(scale, "binary").asNondeterministic()(F.col(column).cast("array<double>"))
+    kind: str
+    width: int
 
+    def units(self, vectors: list[bytes]) -> np.ndarray:
+        """The vectors scaled to length one, in double precision."""
+        rows = np.frombuffer(b"".join(vectors), self.kind).reshape(-1, self.width).astype(np.float64)
+        rows /= np.abs(rows).max(axis=1, keepdims=True)
+        return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
-def as_rows(packed: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), "<f8").reshape(-1, width)
 
+def fit_centres(rows: np.ndarray, count: int, least: float, rounds: int = 8) -> np.ndarray:
+    """Unit centres of ``rows`` by k-means from evenly drawn starts.
 
-def fit_codes(rows: np.ndarray, codes: int, rounds: int = 8) -> np.ndarray:
-    """Centres of ``rows`` by k-means from evenly drawn starts."""
-    centres = rows[np.random.default_rng(7).permutation(len(rows))[:codes]].copy()
+    Of centres as near to each other as linked vectors, one stays, so that a dense
+    group isn't divided among many.
+    """
+    centres = rows[np.random.default_rng(7).permutation(len(rows))[:count]].copy()
     for _ in range(rounds):
-        nearest = np.argmin((centres**2).sum(axis=1) - 2 * rows @ centres.T, axis=1)
+        parts = np.array_split(rows, -(-len(rows) * len(centres) // BLOCK))
+        nearest = np.concatenate([np.argmax(x @ centres.T, axis=1) for x in parts])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, rows)
-        sizes = np.bincount(nearest, minlength=len(centres))
-        centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+        lengths = np.linalg.norm(sums, axis=1)
+        centres[lengths > 0] = sums[lengths > 0] / lengths[lengths > 0, None]
+    near = centres @ centres.T >= least
+    kept: list[int] = []
+    for n in range(len(centres)):
+        if not near[n, kept].any():
+            kept.append(n)
+    return centres[kept]
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The codebooks of both halves; a cell's number is row * codes + column."""
-
-    left: np.ndarray
-    right: np.ndarray
-
-    @property
-    def codes(self) -> int:
-        return len(self.left)
-
-    def distances(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances of each half to its codes, less a constant for each vector."""
-        half = self.left.shape[1]
-        return tuple(
-            (codes**2).sum(axis=1) - 2 * part @ codes.T
-            for part, codes in ((rows[:, :half], self.left), (rows[:, half:], self.right))
-        )
+def nearest_centres(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each row's ``count`` nearest centres, ascending."""
+    if count >= len(centres):
+        return np.tile(np.arange(len(centres)), (len(rows), 1))
+    return np.sort(np.argpartition(-(rows @ centres.T), count - 1, axis=1)[:, :count], axis=1)
+
 
-    def home(self, rows: np.ndarray) -> np.ndarray:
-        left, right = self.distances(rows)
-        return np.argmin(left, axis=1) * self.codes + np.argmin(right, axis=1)
-
-    def visits(self, rows: np.ndarray, cells: int) -> np.ndarray:
-        """The nearest cells of each vector, nearest first.
-
-        The cell of the i-th nearest left and the j-th nearest right code has
-        i * j nearer ones, so only pairs with i * j <= cells can be visited.
-        """
-        left, right = self.distances(rows)
-        orders = [np.argsort(x, axis=1, kind="stable")[:, :cells] for x in (left, right)]
-        steps = np.arange(1, orders[0].shape[1] + 1)
-        i, j = np.nonzero(np.multiply.outer(steps, steps) <= cells)
-        a, b = orders[0][:, i], orders[1][:, j]
-        sums = np.take_along_axis(left, a, 1) + np.take_along_axis(right, b, 1)
-        first = np.argsort(sums, axis=1, kind="stable")[:, :cells]
-        return np.take_along_axis(a * self.codes + b, first, 1)
-
-    def rank(self, row: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """How many cells a vector visits until it has seen each of the given ones."""
-        left, right = (x[0] for x in self.distances(row[None]))
-        order = np.sort(right)
-        sums = left[cells // self.codes] + right[cells % self.codes]
-        return np.searchsorted(order, sums[:, None] - left, "right").sum(axis=1).clip(1)
-
-
-def fit_grid(vectors: DataFrame, size: int, width: int) -> Grid:
-    """Codebooks from up to ``FITTED_VECTORS`` vectors, chosen by hash."""
-    sample = sampled_keys(vectors, "unit", FITTED_VECTORS).collect()
-    rows = np.frombuffer(b"".join(bytes(x.unit) for x in sample), "<f8").reshape(-1, width)
-    codes = max(1, min(MOST_CODES, len(rows), math.isqrt(size // VECTORS_PER_CELL)))
-    return Grid(*(fit_codes(x, codes) for x in (rows[:, : width // 2], rows[:, width // 2 :])))
-
-
-def cells_for_recall(
-    vectors: DataFrame, grid: Grid, width: int, least: float, recall: float
+def _ranks(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The place of each centre, from 1, among those nearest to each row."""
+    order = np.argsort(-(rows @ centres.T), axis=1, kind="stable")
+    ranks = np.empty_like(order)
+    np.put_along_axis(ranks, order, np.arange(1, len(centres) + 1)[None], axis=1)
+    return ranks
+
+
+def centres_for_recall(
+    vectors: DataFrame, centres: np.ndarray, shape: Shape, least: float, recall: float
 ) -> int:
-    """Cells to visit so that vectors see the asked share of their neighbours.
+    """Centres that vectors have to go to so that they meet the asked share of their neighbours.
 
     It has to hold for the neighbours that some vectors have, where each vector
     counts the same however many it has, and for partners made at the least
     cosine, so that links are found as surely where they are rare.
     """
-    chosen = sampled_keys(vectors, "unit", MEASURED_VECTORS, draw=1)
-    sample = np.frombuffer(b"".join(bytes(x.unit) for x in chosen.collect()), "<f8").reshape(-1, width)
+    chosen = sampled_keys(vectors, "vector", MEASURED_VECTORS, draw=1).collect()
+    sample = shape.units([bytes(x.vector) for x in chosen])
+    places = _ranks(sample, centres)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = as_rows(batch["unit"], width)
-            near, home = rows @ sample.T >= least, grid.home(rows)
+            rows = shape.units(batch["vector"].to_pylist())
+            near = rows @ sample.T >= least
             for n in np.flatnonzero(near.any(axis=0)):
-                others = near[:, n] & (rows != sample[n]).any(axis=1)
-                cells, times = np.unique(home[others], return_counts=True)
-                found = [np.full(len(cells), n), grid.rank(sample[n], cells), times]
-                yield pa.RecordBatch.from_arrays(found, ["vector", "rank", "times"])
-
-    ranks = vectors.select("unit").mapInArrow(compare, "vector long, rank long, times long")
-    ranks = ranks.groupBy("vector", "rank").agg(F.sum("times").alias("times"))
-    share = F.col("times") / F.sum("times").over(Window.partitionBy("vector"))
-    # One row for each rank, of which there are no more than cells.
+                others = rows[near[:, n] & (rows != sample[n]).any(axis=1)]
+                if len(others):
+                    meet = np.maximum(_ranks(others, centres), places[n]).min(axis=1)
+                    ranks, times = np.unique(meet, return_counts=True)
+                    found = [np.full(len(ranks), n), ranks, times]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["sampled", "rank", "times"])
+
+    ranks = vectors.select("vector").mapInArrow(compare, "sampled long, rank long, times long")
+    ranks = ranks.groupBy("sampled", "rank").agg(F.sum("times").alias("times"))
+    share = F.col("times") / F.sum("times").over(Window.partitionBy("sampled"))
+    # One row for each rank, of which there are no more than centres.
     rows = sorted(ranks.select("rank", share.alias("share")).groupBy("rank").agg(F.sum("share")).collect())
     shares = np.cumsum([x for _, x in rows])
     real = rows[np.searchsorted(shares, recall * shares[-1])][0] if rows else 1
-    return int(max(real, np.quantile(_made_ranks(sample, grid, least), recall, method="inverted_cdf")))
+    made = np.maximum(places, _ranks(_partners(sample, least), centres)).min(axis=1)
+    return int(max(real, np.quantile(made, recall, method="inverted_cdf")))
 
 
-def _made_ranks(sample: np.ndarray, grid: Grid, cosine: float) -> np.ndarray:
-    """Cells until a vector and a partner made at ``cosine`` to it meet, by either's search."""
+def _partners(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector another one, made at ``cosine`` to it."""
     aside = np.random.default_rng(5).normal(size=sample.shape)
     aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
     aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-9)
-    partners = cosine * sample + math.sqrt(1 - cosine**2) * aside
-    ways = (sample, grid.home(partners)), (partners, grid.home(sample))
-    return np.min([[grid.rank(x, cell)[0] for x, cell in zip(a, b[:, None])] for a, b in ways], axis=0)
+    return cosine * sample + math.sqrt(1 - cosine**2) * aside
 
 
-def _spread(
-    vectors: DataFrame, grid: Grid, width: int, cells: int, sizes: dict[int, int]
+def _sent(
+    vectors: DataFrame, centres: np.ndarray, shape: Shape, count: int, sizes: dict[int, int]
 ) -> DataFrame:
-    """A row for each vector in each place of the index where it is listed or searches.
+    """A row for each vector at each centre that it goes to.
 
-    A cell with more than ``CELL_PART`` vectors has several parts.  The vectors
-    listed in a part meet, in a task of its own, each part of those that search.
+    The vectors of a centre with more than ``CENTRE_PART`` are dealt into parts, and
+    each pair of parts meets in a task of its own.
     """
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1_024):
                 yield from deal(batch.slice(at, 1_024))
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        visits = grid.visits(as_rows(batch["unit"], width), cells).astype("<i4")
-        ids = batch["first"].to_numpy()
-        out: list[tuple[int, int, int, bool]] = []
-        for row, seen in enumerate(visits.tolist()):
-            for cell in seen:
-                parts = -(-sizes.get(cell, 0) // CELL_PART)
-                mine = int(ids[row]) % max(parts, 1)
-                out += [(row, cell, part * parts + mine, True) for part in range(parts)]
-                if cell == seen[0]:
-                    out += [(row, cell, mine * parts + part, False) for part in range(parts)]
-        row, cell, part, searches = (np.array(x) for x in zip(*out))
-        seen = pa.array([x.tobytes() for x in visits], pa.binary())
-        names = ["cell", "part", "searches", "visits", "first", "copies", "unit"]
-        columns = [pa.array(cell, pa.int32()), pa.array(part, pa.int32()), pa.array(searches, pa.bool_())]
-        columns += [x.take(pa.array(row)) for x in (seen, *(batch[y] for y in names[4:]))]
-        yield pa.RecordBatch.from_arrays(columns, names)
+        vectors = batch["vector"].to_pylist()
+        goes = nearest_centres(shape.units(vectors), centres, count).astype("<i2")
+        out: list[tuple[int, int, int, int]] = []
+        for row, seen in enumerate(goes.tolist()):
+            for centre in seen:
+                parts = -(-sizes[centre] // CENTRE_PART)
+                mine = zlib.crc32(vectors[row]) % parts
+                out += [(row, centre, min(mine, x) * parts + max(mine, x), int(mine > x)) for x in range(parts)]
+        row, centre, pair, side = (np.array(x) for x in zip(*out))
+        goes = pa.array([x.tobytes() for x in goes], pa.binary())
+        columns = [pa.array(x, pa.int32()) for x in (centre, pair, side)]
+        columns += [x.take(pa.array(row)) for x in (goes, batch["first"], batch["copies"], batch["vector"])]
+        yield pa.RecordBatch.from_arrays(columns, ["centre", "pair", "side", "goes", "first", "copies", "vector"])
 
     return vectors.mapInArrow(
-        spread,
-        "cell int, part int, searches boolean, visits binary, first long, copies long, unit binary",
-    )
-
-
-def _meet(listed: pa.Table, searching: pa.Table, width: int, least: float) -> list[np.ndarray]:
-    """Ids, links and an id to link to, for listed and searching vectors of one place."""
-    a, b = (x["first"].to_numpy() for x in (searching, listed))
-    near = as_rows(searching["unit"], width) @ as_rows(listed["unit"], width).T >= least
-    near &= a[:, None] != b
-    if not near.any():
-        return []
-    # A listed vector counts a link here only if its own search doesn't find it.
-    seen, home = (
-        np.frombuffer(b"".join(x["visits"].to_pylist()), "<i4").reshape(len(x), -1)
-        for x in (listed, searching)
+        send, "centre int, pair int, side int, goes binary, first long, copies long, vector binary"
     )
-    home = home[:, 0]
-    copies = searching["copies"].to_numpy()
-    back = np.zeros(len(b), np.int64)
-    for cell in np.unique(home[near.any(axis=1)]):
-        own = home == cell
-        back += (copies[own] @ near[own]) * ~(seen == cell).any(axis=1)
-    # The smallest id that links lead to from here.
-    to_a, to_b, before = a.copy(), b.copy(), None
-    while before is None or (before != to_a).any():
-        before = to_a
-        to_b = np.minimum(to_b, np.where(near, to_a[:, None], to_b).min(axis=0))
-        to_a = np.minimum(to_a, np.where(near, to_b, to_a[:, None]).min(axis=1))
-    some, other = near.any(axis=1), near.any(axis=0)
-    return [
-        np.concatenate([a[some], b[other]]),
-        np.concatenate([(near @ listed["copies"].to_numpy())[some], back[other]]),
-        np.concatenate([to_a[some], to_b[other]]),
-    ]
 
 
-def _compare(
-    batches: Iterator[pa.RecordBatch], width: int, least: float
-) -> Iterator[pa.RecordBatch]:
-    """Links from rows sorted by place, a place's listed vectors before the searching ones."""
-    place, listed = None, None
+def _meet(rows: pa.Table, shape: Shape, least: float) -> Iterator[pa.RecordBatch]:
+    """Links among the vectors that meet in one place, as ids, their links and ids to tie them to."""
+    ids, copies, side = (rows[x].to_numpy() for x in ("first", "copies", "side"))
+    units = shape.units(rows["vector"].to_pylist())
+    goes = np.frombuffer(b"".join(rows["goes"].to_pylist()), "<i2").reshape(len(rows), -1)
+    centre, links, tied = rows["centre"][0].as_py(), np.zeros(len(rows), np.int64), ids.copy()
+    # Two parts are compared with each other only; a single one with itself.
+    split = int(np.searchsorted(side, 1))
+    two = split < len(rows)
+    step = max(1, BLOCK // len(rows))
+    for at in range(0, split, step):
+        mine, others = slice(at, min(at + step, split)), slice(split if two else at, None)
+        near = units[mine] @ units[others].T >= least
+        if not two:
+            near = np.triu(near, 1)
+        near &= ids[mine, None] != ids[others]
+        a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if not len(a):
+            continue
+        near, a, b = near[np.ix_(a, b)], a + mine.start, b + others.start
+        # Vectors that also share an earlier centre are linked there.
+        for earlier in np.intersect1d(goes[a], goes[b]):
+            if earlier < centre:
+                near &= ~np.logical_and.outer((goes[a] == earlier).any(axis=1), (goes[b] == earlier).any(axis=1))
+        links[a] += near @ copies[b]
+        links[b] += copies[a] @ near
+        # The smallest id that links lead to from here.
+        to_a, to_b, before = tied[a], tied[b], None
+        while before is None or (before[0] != to_a).any() or (before[1] != to_b).any():
+            before = to_a, to_b
+            to_b = np.minimum(to_b, np.where(near, to_a[:, None], to_b).min(axis=0))
+            to_a = np.minimum(to_a, np.where(near, to_b, to_a[:, None]).min(axis=1))
+        nodes, ties = np.concatenate([a, b]), np.concatenate([to_a, to_b])
+        new = ties < tied[nodes]
+        if new.any():
+            yield _links(ids[nodes[new]], np.zeros(new.sum(), np.int64), ties[new])
+        np.minimum.at(tied, nodes, ties)
+    some = links > 0
+    if some.any():
+        yield _links(ids[some], links[some], tied[some])
+
+
+def _links(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["first", "links", "near"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], shape: Shape, least: float) -> Iterator[pa.RecordBatch]:
+    """Links from rows sorted by the place where they meet; it can go on in the next batch."""
+    place, held = None, []
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        keys = np.stack([rows[x].to_numpy() for x in ("cell", "part", "searches")])
+        keys = np.stack([batch[x].to_numpy() for x in ("centre", "pair")])
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(rows)]):
-            group, here = rows.slice(start, stop - start), tuple(keys[:2, start])
-            if not keys[2, start]:
-                # A place can go on in the next batch.
-                listed = pa.concat_tables([listed, group]) if here == place else group
-                place = here
-            elif here == place:
-                for at in range(0, len(group), 4 * CELL_PART):
-                    found = _meet(listed, group.slice(at, 4 * CELL_PART), width, least)
-                    if found:
-                        yield pa.RecordBatch.from_arrays(found, ["first", "links", "near"])
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            if start < stop and place != tuple(keys[:, start]):
+                if held:
+                    yield from _meet(pa.Table.from_batches(held), shape, least)
+                place, held = tuple(keys[:, start]), []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield from _meet(pa.Table.from_batches(held), shape, least)
 
 
 def near_duplicate_vectors(
@@ -267,25 +256,31 @@ def near_duplicate_vectors(
 
     Vectors link if they have the same number of components and a cosine of
     ``least`` or more.  Equal ones are searched for once.  Vectors without a
-    direction (see ``unit``) link with nothing; nor do rows without an id.  Rows
+    direction (see ``packed``) link with nothing; nor do rows without an id.  Rows
     that share an id count as one place: what one of them links to belongs to all.
     """
-    rows = saved(vectors.select("vec_id", unit().alias("unit")))
-    known = rows.where(F.col("unit").isNotNull() & F.col("vec_id").isNotNull())
-    distinct = saved(
-        known.groupBy("unit").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    )
+    stored = vectors.schema["embedding"].dataType
+    single = isinstance(stored, ArrayType) and isinstance(stored.elementType, FloatType)
+    kind = "<f4" if single else "<f8"
+    components = F.col("embedding") if single else F.col("embedding").cast("array<double>")
+    rows = vectors.select("vec_id", components.alias("embedding"))
+    rows = rows.select("vec_id", packed("embedding", kind).alias("vector"))
+    # A digest stands for the vector wherever its components aren't needed.
+    digest = F.unhex(F.md5("vector")).alias("digest")
+    known = rows.where(F.col("vector").isNotNull() & F.col("vec_id").isNotNull())
+    distinct = known.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    distinct = saved(distinct.select("*", digest))
     # One row for each number of components, most often a single one.
-    widths = distinct.groupBy(F.octet_length("unit")).count().collect()
+    widths = distinct.groupBy(F.octet_length("vector")).count().collect()
     result = [
-        _groups(distinct.where(F.octet_length("unit") == size), count, size // 8, least, recall)
+        _groups(distinct.where(F.octet_length("vector") == size), count, Shape(kind, size // int(kind[2])), least, recall)
         for size, count in sorted(widths)
     ]
     nothing = distinct.limit(0).select(
-        "unit", F.lit(0).cast("long").alias("n_links"), F.col("first").alias("component_id")
+        "digest", F.lit(0).cast("long").alias("n_links"), F.col("first").alias("component_id")
     )
-    named = F.when(F.col("vec_id").isNotNull(), F.col("unit"))
-    found = rows.withColumn("unit", named).join(reduce(DataFrame.unionAll, result, nothing), "unit", "left")
+    found = saved(rows.select("vec_id", F.when(F.col("vec_id").isNotNull(), digest).alias("digest")))
+    found = found.join(reduce(DataFrame.unionAll, result, nothing), "digest", "left")
     return found.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -294,33 +289,34 @@ def near_duplicate_vectors(
     )
 
 
-def _groups(distinct: DataFrame, count: int, width: int, least: float, recall: float) -> DataFrame:
-    """``unit``, ``n_links`` and ``component_id`` of different vectors of one width."""
-    grid = fit_grid(distinct, count, width)
-    cells = cells_for_recall(distinct, grid, width, least, recall)
+def _groups(distinct: DataFrame, count: int, shape: Shape, least: float, recall: float) -> DataFrame:
+    """``digest``, ``n_links`` and ``component_id`` of different vectors of one width."""
+    sample = sampled_keys(distinct, "vector", FITTED_VECTORS).collect()
+    wanted = min(MOST_CENTRES, max(1, count // VECTORS_PER_CENTRE))
+    centres = fit_centres(shape.units([bytes(x.vector) for x in sample]), wanted, least)
+    goes = min(len(centres), centres_for_recall(distinct, centres, shape, least, recall))
 
-    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell = grid.home(as_rows(batch["unit"], width))
-            yield pa.RecordBatch.from_arrays([cell], ["cell"])
+            found = nearest_centres(shape.units(batch["vector"].to_pylist()), centres, goes)
+            yield pa.RecordBatch.from_arrays([pa.array(found.ravel())], ["centre"])
 
-    # No more rows than MOST_CODES squared, a few megabytes.
-    sizes = dict(
-        map(tuple, distinct.select("unit").mapInArrow(homes, "cell long").groupBy("cell").count().collect())
-    )
+    # No more rows than MOST_CENTRES.
+    sizes = distinct.select("vector").mapInArrow(gathered, "centre long").groupBy("centre").count()
     found = saved(
-        _spread(distinct, grid, width, cells, sizes)
-        .repartition("cell", "part")
-        .sortWithinPartitions("cell", "part", "searches")
-        .mapInArrow(lambda x: _compare(x, width, least), "first long, links long, near long")
+        _sent(distinct, centres, shape, goes, dict(map(tuple, sizes.collect())))
+        .repartition("centre", "pair")
+        .sortWithinPartitions("centre", "pair", "side")
+        .mapInArrow(lambda x: _compare(x, shape, least), "first long, links long, near long")
     )
     groups = connected_components(found.select(F.col("first").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     return saved(
-        distinct.join(links, "first", "left")
+        distinct.select("digest", "first", "copies")
+        .join(links, "first", "left")
         .join(groups, F.col("first") == F.col("node"), "left")
         .select(
-            "unit",
+            "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "first").alias("component_id"),
         )

@@ -180,6 +180,27 @@ def test_rare_vector_links_are_found(spark):
     assert links.sum() >= 0.95 * near.sum()
 
 
+def test_vectors_travel_to_few_places(spark):
+    rows = np.random.default_rng(14).normal(size=(20_000, 64)).astype("<f4")
+    table = spark.createDataFrame([(n, bytearray(x.tobytes())) for n, x in enumerate(rows)], "first long, vector binary")
+    shape = vectors.Shape("<f4", 64)
+    centres = vectors.fit_centres(shape.units([rows.tobytes()]), 40, 0.9)
+    assert vectors.centres_for_recall(table, centres, shape, 0.9, 0.99) <= 6
+
+
+def test_vectors_of_a_large_centre_meet_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CENTRE_PART", 70)
+    draw = np.random.default_rng(15)
+    rows = draw.normal(size=(3, 8)).repeat(200, axis=0) + draw.normal(size=(600, 8)) * 0.3
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = units @ units.T >= 0.9
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {x.vec_id: x for x in vectors.near_duplicate_vectors(table).collect()}
+    assert [found[n].n_links for n in range(600)] == (near.sum(axis=1) - 1).tolist()
+    expected = components(range(600), lambda a, b: near[a, b])
+    assert {n: x.component_id for n, x in found.items()} == expected
+
+
 def brute_segments(values):
     """Take the best part, then go on to its left and right."""
     sums = [
