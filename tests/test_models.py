@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.models.classifier import FraudClassifier, fit_fraud_classifier, predict_fraud
-from fraudlens.models.clusters import ClusterModel, fit_cluster_model
+from fraudlens.models.clusters import ClusterModel, fit_cluster_model, in_small_parts
 from fraudlens.models.evaluation import classifier_metrics
 from fraudlens.operators.hybrid import score_anomaly_distances
 
@@ -163,3 +164,9 @@ def test_detect_anomalies_brute_force(spark):
             assert all(abs(got[k] - nd[int(k[1:])]) < 1e-9 for k in got)
         else:
             assert abs(len(got) - len(want)) <= 0.001 * len(pts) + 1
+
+
+def test_rows_of_a_fit_are_dealt_into_small_parts(spark, monkeypatch):
+    monkeypatch.setattr("fraudlens.models.clusters.TASK_ROWS", 100)
+    parts = in_small_parts(spark.range(950).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 10 and max(row["count"] for row in parts) <= 110
