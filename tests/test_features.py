@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fraudlens.functions.columns import is_return
-from fraudlens.operators.features import build_features
+from fraudlens.operators.features import add_trailing_features, build_features
 from fraudlens.schema import TRANSACTION_SCHEMA
 
 
@@ -93,3 +95,15 @@ def test_hot_key_matches_reference_sql(spark, scratch):
     df.write.parquet(os.path.join(folder, "retail_transactions.parquet"))
     tx = spark.read.parquet(os.path.join(folder, "retail_transactions.parquet"))
     assert_same(build_features(tx), FEATURE_TABLE_SQL, folder)
+
+
+def test_rows_move_once(spark):
+    plan = build_features(_frame(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_unwanted_blocks_only_count(spark):
+    out = add_trailing_features(_frame(spark), wanted=F.col("_block") == 658).collect()
+    # Block 658 begins on 2024-01-18.
+    assert {r["transaction_id"]: r["txn_30d"] for r in out} == {"t4": 3, "t5": 2, "t7": 1}
+    assert abs({r["transaction_id"]: r["avg_price_30d"] for r in out}["t4"] - 30.0) < 1e-9
