@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from fraudlens.models.classifier import FraudClassifier, fit_fraud_classifier, predict_fraud
@@ -170,3 +171,16 @@ def test_rows_of_a_fit_are_dealt_into_small_parts(spark, monkeypatch):
     monkeypatch.setattr("fraudlens.models.clusters.TASK_ROWS", 100)
     parts = in_small_parts(spark.range(950).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) == 10 and max(row["count"] for row in parts) <= 110
+
+
+def test_classifier_fit_gets_small_parts(spark, labelled, monkeypatch):
+    parts, fit = [], LogisticRegression.fit
+
+    def noted(self, rows):
+        parts.append(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr("fraudlens.models.clusters.TASK_ROWS", 150)
+    monkeypatch.setattr(LogisticRegression, "fit", noted)
+    fit_fraud_classifier(labelled[0], numeric=["a", "b"], categorical=["c"])
+    assert parts == [20]
