@@ -184,3 +184,17 @@ def test_classifier_fit_gets_small_parts(spark, labelled, monkeypatch):
     monkeypatch.setattr(LogisticRegression, "fit", noted)
     fit_fraud_classifier(labelled[0], numeric=["a", "b"], categorical=["c"])
     assert parts == [20]
+
+
+def test_classifier_fit_reads_its_rows_once(spark, labelled, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        read.add(1)
+        return x
+
+    monkeypatch.setattr("fraudlens.models.clusters.TASK_ROWS", 150)
+    rows = labelled[0].withColumn("a", F.udf(counted, "double")("a"))
+    fit_fraud_classifier(rows, numeric=["a", "b"], categorical=["c"])
+    # Once for the statistics, once for all passes of the fit.
+    assert read.value == 2 * labelled[0].count()
