@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from fraudlens.models.classifier import FraudClassifier, fit_fraud_classifier, predict_fraud
-from fraudlens.models.clusters import ClusterModel, fit_cluster_model, in_small_parts
+from fraudlens.models.clusters import ClusterModel, assembled_vectors, fit_cluster_model, in_small_parts, without_centers
 from fraudlens.models.evaluation import classifier_metrics
 from fraudlens.operators.hybrid import score_anomaly_distances
 
@@ -198,3 +198,15 @@ def test_classifier_fit_reads_its_rows_once(spark, labelled, monkeypatch):
     fit_fraud_classifier(rows, numeric=["a", "b"], categorical=["c"])
     # Once for the statistics, once for all passes of the fit.
     assert read.value == 2 * labelled[0].count()
+
+
+def test_assembled_vectors_are_those_of_the_model(spark):
+    stores = [None, *(f"S{i:03}" for i in range(300))]
+    rows = [(float(i % 7), stores[i % len(stores)]) for i in range(700)]
+    df = spark.createDataFrame(rows, "x double, store string").coalesce(1)
+    model = without_centers(df, ["x"], "store")
+    vectors = assembled_vectors(df, model)
+    want = df.select(F.array(*model.vector())).collect()
+    assert [row[0].toArray().tolist() for row in vectors.collect()] == [row[0] for row in want]
+    # A row costs the same for any number of stores.
+    assert len(vectors._jdf.queryExecution().optimizedPlan().toString()) < 30_000
